@@ -7,16 +7,20 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00 as a TIMESTAMP_NTZ literal."""
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since 1970-01-01 of a TIMESTAMP_NTZ, with no time-zone conversion."""
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    return F.timestamp_diff("SECOND", epoch(), ts)
 
 
 def epoch_micros(ts: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", EPOCH, ts)
+    return F.timestamp_diff("MICROSECOND", epoch(), ts)
 
 
 def add_minutes(ts: Column, minutes: Column | int) -> Column:
@@ -47,7 +51,7 @@ def round_nearest(ts: Column, res: int = 10, up_from: int = 6) -> Column:
 def floor_time(ts: Column, seconds: int) -> Column:
     """True floor of a timestamp to a multiple of `seconds` since the epoch (drops seconds too)."""
     e = epoch_seconds(ts)
-    return add_seconds(EPOCH, e - F.pmod(e, F.lit(seconds)))
+    return add_seconds(epoch(), e - F.pmod(e, F.lit(seconds)))
 
 
 def cyclic(x: Column, period: float) -> tuple[Column, Column]:
