@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings a deployment may put on the session to tune the long-series path.
 CHUNK_ROWS_CONF = "brackish.series.chunkRows"
@@ -82,3 +83,59 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
 def q(name: str) -> str:
     """Back-quotes a column name for use inside SQL expressions."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    """Number of the newest complete version of a versioned table under `root`, or None.
+
+    A versioned table is a folder of `v=<n>` sub-folders, each a full Parquet copy finished with a
+    `_SUCCESS` marker, so readers never see a half-written version.
+    """
+    fs, p = _hadoop_fs(spark, root)
+    if not fs.exists(p):
+        return None
+    best = None
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("v="):
+            n = int(name[2:])
+            if fs.exists(st.getPath().suffix("/_SUCCESS")) and (best is None or n > best):
+                best = n
+    return best
+
+
+def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
+    v = latest_version(spark, root)
+    return None if v is None else spark.read.parquet(f"{root}/v={v}")
+
+
+def upsert(new_rows: DataFrame, root: str, keys: list[str], winner: list[str], last: bool = True,
+           partition_by: list[str] | None = None) -> DataFrame:
+    """Merges `new_rows` into the versioned table at `root` and returns the merged table.
+
+    Per `keys` the row with the greatest (or, with `last=False`, smallest) `winner` tuple survives,
+    whether it was already stored or is new, so applying the same rows twice changes nothing and the
+    result never depends on arrival order. The merge is written as a new version; the stored one is
+    only read.
+    """
+    spark = new_rows.sparkSession
+    current = read_versioned(spark, root)
+    v = latest_version(spark, root)
+    both = new_rows if current is None else current.unionByName(new_rows.select(*current.columns))
+    rest = [c for c in both.columns if c not in keys and c not in winner]
+    packed = F.struct(*[F.col(c) for c in winner + rest])
+    pick = F.max(packed) if last else F.min(packed)
+    merged = both.groupBy(*keys).agg(pick.alias("_row")).select(
+        *[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in both.columns])
+    out = f"{root}/v={0 if v is None else v + 1}"
+    writer = merged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(out)
+    return spark.read.parquet(out)

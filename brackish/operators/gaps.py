@@ -15,19 +15,18 @@ def gap_report(numbered: DataFrame, keys: Sequence[str], ts: str, cols: Sequence
     """One row per maximal run of NULLs longer than `min_size` rows, per series and column:
     `(keys, channel, gap_start, gap_size)`.
 
-    A run is identified by the running count of valid values before it, so each run is one group of
-    a grouped aggregate; no series is collected in one place.
+    The columns are first unpivoted, so all of them are scanned in one pass with the column name as
+    an extra key. A run is identified by the running count of valid values before it, so each run is
+    one group of a grouped aggregate; no series is collected in one place.
     """
     keys = list(keys)
-    out = None
-    for c in cols:
-        runs = running_sum(numbered, keys, F.col(c).isNotNull().cast("long"), "_run")
-        gaps = (runs.where(F.col(c).isNull())
-                .groupBy(*keys, "_run").agg(F.min(ts).alias("gap_start"), F.count(F.lit(1)).alias("gap_size"))
-                .where(F.col("gap_size") > min_size)
-                .select(*keys, F.lit(c).alias(channel), "gap_start", "gap_size"))
-        out = gaps if out is None else out.unionByName(gaps)
-    return out
+    long = numbered.unpivot([*keys, ts, POS, CHUNK], list(cols), channel, "_v")
+    runs = running_sum(long, [*keys, channel], F.col("_v").isNotNull().cast("long"), "_run")
+    gaps = (runs.where(F.col("_v").isNull())
+            .groupBy(*keys, channel, "_run")
+            .agg(F.min(ts).alias("gap_start"), F.count(F.lit(1)).alias("gap_size"))
+            .where(F.col("gap_size") > min_size))
+    return gaps.select(*keys, channel, "gap_start", "gap_size")
 
 
 def run_lengths(prefix: str, n_rows: Column) -> tuple[Column, Column]:

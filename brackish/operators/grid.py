@@ -25,13 +25,18 @@ def step_table(numbered: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
     keys = list(keys)
 
     def build(w):
-        return [F.timestamp_diff("MINUTE", F.lag(ts, 1).over(w), F.col(ts)).alias("_step")]
+        return [F.timestamp_diff("SECOND", F.lag(ts, 1).over(w), F.col(ts)).alias("_step_s")]
 
     steps = windowed(numbered.select(*keys, ts, POS, CHUNK), keys, build, before=1)
+    minutes = F.floor(F.col("_step_s") / 60).cast("long")
     per = steps.groupBy(*keys).agg(
-        F.sort_array(F.collect_set(F.when(F.col("_step") > 0, F.col("_step")))).alias("steps"),
+        F.sort_array(F.collect_set(F.when(minutes > 0, minutes))).alias("steps"),
+        F.collect_set(F.when(F.col("_step_s") > 0, F.col("_step_s"))).alias("_steps_s"),
         F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"), F.count(F.lit(1)).alias("n_rows"))
-    return per.withColumn("step_minutes", array_gcd(F.col("steps")))
+    # The set of distinct steps is small for a sampled series (a few values), whatever its length.
+    return (per.withColumn("step_minutes", array_gcd(F.col("steps")))
+            .withColumn("step_seconds_gcd", array_gcd(F.col("_steps_s").cast("array<bigint>")))
+            .drop("_steps_s"))
 
 
 def grid_marks(bounds: DataFrame, keys: Sequence[str], start: str, end: str, step_seconds: int,
@@ -67,8 +72,11 @@ def regularize_grid(numbered: DataFrame, keys: Sequence[str], ts: str, *, step_m
     c_rows = _chunk_rows(spark)
     steps = steps if steps is not None else step_table(numbered, keys, ts)
     gridded = F.lit(True) if force else (F.col("step_minutes") == step_minutes)
-    bounds = steps.select(*keys, "first_ts", "last_ts", gridded.alias("_gridded"))
     step_s = step_minutes * 60
+    # Rows of a series all sit on its grid when every step is a whole number of grid steps; only
+    # then does a row's grid index give its position directly.
+    aligned = F.coalesce(F.col("step_seconds_gcd") % step_s == 0, F.lit(True))
+    bounds = steps.select(*keys, "first_ts", "last_ts", gridded.alias("_gridded"), aligned.alias("_aligned"))
     marks = grid_marks(bounds.where("_gridded"), keys, "first_ts", "last_ts", step_s, ts)
     missing = marks.join(numbered.select(*keys, ts), [*keys, ts], "left_anti")
     if carry:
@@ -81,9 +89,13 @@ def regularize_grid(numbered: DataFrame, keys: Sequence[str], ts: str, *, step_m
     pos = F.when(F.col("_gridded"), F.floor(F.timestamp_diff("SECOND", F.col("first_ts"), F.col(ts)) / step_s)
                  ).otherwise(F.col(POS)).cast("long")
     kept = (numbered.join(bounds, keys, "left").withColumn(POS, pos)
-            .select(*keys, ts, POS, *carry, *other, F.lit(False).alias("_added")))
+            .select(*keys, ts, POS, *carry, *other, F.lit(False).alias("_added"), "_aligned"))
+    added = added.join(bounds.select(*keys, "_aligned"), keys, "left")
     out = kept.unionByName(added)
-    return out.withColumn(CHUNK, F.floor(F.col(POS) / F.lit(c_rows)).cast("long"))
+    exact = out.where(F.col("_aligned")).withColumn(CHUNK, F.floor(F.col(POS) / F.lit(c_rows)).cast("long"))
+    # Series with readings between grid marks are numbered again in time order.
+    shifted = number_rows(out.where(~F.col("_aligned")).drop(POS), keys, ts)
+    return exact.unionByName(shifted).drop("_aligned")
 
 
 def resample_mean(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[str], step_seconds: int,
@@ -103,12 +115,13 @@ def resample_mean(df: DataFrame, keys: Sequence[str], ts: str, cols: Sequence[st
 
 
 def interpolate_by_row(numbered: DataFrame, keys: Sequence[str], cols: Sequence[str],
-                       limit: int | None = None, n_rows: str | None = None) -> DataFrame:
+                       limit: int | None = None, n_rows: str | None = None,
+                       fill_tail: bool = True) -> DataFrame:
     """Linear fill by row position between the bounding valid values of each NULL run.
 
-    Leading NULLs stay. Trailing NULLs take the last value. With `limit`, only runs of at most
-    `limit` rows are filled (a trailing run counts up to the last row, which needs `n_rows`, the
-    series length column); longer runs stay wholly NULL. Valid values never change.
+    Leading NULLs stay. Trailing NULLs take the last value (unless `fill_tail` is off). With `limit`,
+    only runs of at most `limit` rows are filled (a trailing run counts up to the last row, which
+    needs `n_rows`, the series length column); longer runs stay wholly NULL. Valid values never change.
     """
     d = fill_from_neighbours(numbered, keys, cols)
     pos = F.col(POS)
@@ -117,10 +130,12 @@ def interpolate_by_row(numbered: DataFrame, keys: Sequence[str], cols: Sequence[
         p0, v0, p1, v1 = (F.col(f"{c}__prev_pos"), F.col(f"{c}__prev"),
                           F.col(f"{c}__next_pos"), F.col(f"{c}__next"))
         inner = v0 + (v1 - v0) * (pos - p0) / (p1 - p0)
-        inner_ok, tail_ok = p0.isNotNull() & p1.isNotNull(), p0.isNotNull() & p1.isNull()
+        inner_ok = p0.isNotNull() & p1.isNotNull()
+        tail_ok = p0.isNotNull() & p1.isNull() & F.lit(fill_tail)
         if limit is not None:
             inner_ok = inner_ok & ((p1 - p0 - 1) <= limit)
-            tail_ok = tail_ok & ((F.col(n_rows) - 1 - p0) <= limit)
+            if fill_tail:
+                tail_ok = tail_ok & ((F.col(n_rows) - 1 - p0) <= limit)
         new[c] = F.when(F.col(c).isNotNull(), F.col(c)).when(inner_ok, inner).when(tail_ok, v0)
     drop = [f"{c}__{s}" for c in cols for s in ("prev_pos", "prev", "next_pos", "next")]
     return d.withColumns(new).drop(*drop)

@@ -8,7 +8,7 @@ empty rows at missing marks. Segments repair short conductivity gaps and cut at
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.core import materialize, read_table, write_table
@@ -113,11 +113,18 @@ def probe_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Lines that cannot become readings, each with its reason: footer, bad_time or duplicate."""
+    """Lines that cannot become readings, each with its reason: footer, bad_time or duplicate.
+
+    A duplicate is any line of a probe and time other than the one with the smallest
+    (source_file, line_no); the winner per key is a grouped `min`, joined back, so a key with very
+    many copies is never sorted in one task.
+    """
     c = classified_lines(lines)
-    rank = F.row_number().over(Window.partitionBy("probe_id", "ts").orderBy("source_file", "line_no"))
-    body = c.where(~F.col("is_footer") & F.col("ts").isNotNull()).withColumn("_rank", rank)
-    dup = body.where(F.col("_rank") > 1).withColumn("reason", F.lit("duplicate"))
+    body = c.where(~F.col("is_footer") & F.col("ts").isNotNull())
+    winners = body.groupBy("probe_id", "ts").agg(F.min(F.struct("source_file", "line_no")).alias("_win"))
+    dup = (body.join(winners, ["probe_id", "ts"])
+           .where(F.struct("source_file", "line_no") != F.col("_win"))
+           .withColumn("reason", F.lit("duplicate")))
     other = (c.where(F.col("is_footer") | F.col("ts").isNull())
              .withColumn("reason", F.when(F.col("is_footer"), "footer").otherwise("bad_time")))
     cols = ["line_id", "source_file", "line_no", "probe_id", "reason"]

@@ -7,7 +7,7 @@ footer of summary lines that are not readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brackish.functions.parsing import parse_date_time, parse_decimal
@@ -21,10 +21,16 @@ TEMPERATURE_RANGE = (None, 100.0)
 
 def flag_footer(lines: DataFrame, file_col: str = "source_file", line_col: str = "line_no",
                 n: int = FOOTER_LINES, name: str = "is_footer") -> DataFrame:
-    """Marks the `n` highest-numbered lines of every file. Files are the unit, so no task holds more
-    than one export file."""
-    w = Window.partitionBy(file_col).orderBy(F.col(line_col).desc())
-    return lines.withColumn(name, F.row_number().over(w) <= n)
+    """Marks the `n` highest-numbered lines of every file.
+
+    Line numbers count a file's lines from the top, so the footer is every line above the file's
+    largest number minus `n`. The largest number is a grouped `max` (combined map-side), so no task
+    has to sort or hold a whole file, however large one export is.
+    """
+    last = lines.groupBy(file_col).agg(F.max(line_col).alias("_last_line"))
+    return (lines.join(last, file_col, "left")
+            .withColumn(name, F.col(line_col) > F.col("_last_line") - F.lit(n))
+            .drop("_last_line"))
 
 
 def parse_probe_lines(lines: DataFrame) -> DataFrame:
