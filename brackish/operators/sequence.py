@@ -164,3 +164,25 @@ def series_length(df: DataFrame, keys: Sequence[str], name: str = "_n") -> DataF
 
 def drop_position(df: DataFrame) -> DataFrame:
     return df.drop(POS, CHUNK)
+
+
+def windowed_by_time(df: DataFrame, keys: Sequence[str], ts: str, build: Callable[[Window], list[Column]], *,
+                     span_seconds: int, block_seconds: int | None = None) -> DataFrame:
+    """Adds the columns `build(w)` returns, where `w` orders each series by `_epoch_us` (microseconds
+    of `ts`) so that time frames can be written as `w.rangeBetween(-span, 0)`.
+
+    Frames may reach at most `span_seconds` back in time. Each series is cut into time blocks; every
+    row is also copied into the later blocks whose frames can reach it, so each block is evaluated on
+    its own and a long series is spread over many tasks. Each row is kept once, in its home block.
+    """
+    b_secs = block_seconds or _block_seconds(df.sparkSession)
+    keys = list(keys)
+    e = epoch_seconds(F.col(ts))
+    home = F.floor(e / F.lit(b_secs)).cast("long")
+    last = F.floor((e + F.lit(span_seconds)) / F.lit(b_secs)).cast("long")
+    spread = (df.withColumn("_epoch_us", F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
+                                                           F.col(ts)))
+              .withColumn("_tblock", F.explode(F.sequence(home, last)))
+              .withColumn(_HOME, F.col("_tblock") == home))
+    w = Window.partitionBy(*keys, "_tblock").orderBy("_epoch_us")
+    return spread.select("*", *build(w)).where(F.col(_HOME)).drop(_HOME, "_tblock", "_epoch_us")
