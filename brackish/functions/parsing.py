@@ -25,60 +25,55 @@ def parse_decimal(text: Column | str, decimal_mark: str = ",") -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.cast("double"))
 
 
-def _int(s: Column) -> Column:
-    return s.cast("int")
+def parse_wallclock(text: Column, pattern: str, fields: dict[str, tuple[int, int]]) -> Column:
+    """Parses fixed-width wall-clock text: one anchored regex checks the shape, then each field is
+    cut out by position (`fields` maps y, M, d, H, m, s to 1-based start and length).
 
-
-def parse_wallclock(text: Column, pattern: str, order: str) -> Column:
-    """Parses wall-clock text with a strict regex whose groups hold the fields named by `order`.
-
-    `order` is a string of field letters in group order: y (year), M (month), d (day), H (hour),
-    m (minute), s (second). Missing fields default to 0. Impossible dates give NULL.
+    Missing fields default to 0. Impossible dates (Feb 30, hour 25) give NULL.
     """
-    parts = {}
-    for i, letter in enumerate(order, start=1):
-        parts[letter] = _int(F.regexp_extract(text, pattern, i))
-    ok = text.rlike(pattern)
-    zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
-        parts["y"], parts["M"], parts["d"], parts.get("H", zero), parts.get("m", zero),
-        parts.get("s", zero).cast("decimal(8,6)"),
-    )
-    return F.when(ok, ts)
+    def part(letter: str) -> Column:
+        if letter not in fields:
+            return F.lit(0)
+        start, length = fields[letter]
+        return F.substring(text, start, length).cast("int")
+
+    ts = F.try_make_timestamp_ntz(part("y"), part("M"), part("d"), part("H"), part("m"),
+                                  part("s").cast("decimal(8,6)"))
+    return F.when(text.rlike(pattern), ts)
 
 
 def parse_date_time(date_text: Column, time_text: Column, date_format: str, time_format: str) -> Column:
     """Joins date and time text and parses them with formats such as `yyyy-MM-dd` and `HH:mm`."""
     fmt = f"{date_format} {time_format}"
-    pattern, order = _format_regex(fmt)
-    return parse_wallclock(F.concat_ws(" ", date_text, time_text), pattern, order)
+    pattern, fields = _format_regex(fmt)
+    return parse_wallclock(F.concat_ws(" ", date_text, time_text), pattern, fields)
 
 
 def parse_timestamp(text: Column, fmt: str) -> Column:
     """Parses text such as `2024-08-14 02:40:00` with a format such as `yyyy-MM-dd HH:mm:ss`."""
-    pattern, order = _format_regex(fmt)
-    return parse_wallclock(text, pattern, order)
+    pattern, fields = _format_regex(fmt)
+    return parse_wallclock(text, pattern, fields)
 
 
-_FIELDS = {"yyyy": ("y", r"([0-9]{4})"), "MM": ("M", r"([0-9]{2})"), "dd": ("d", r"([0-9]{2})"),
-           "HH": ("H", r"([0-9]{2})"), "mm": ("m", r"([0-9]{2})"), "ss": ("s", r"([0-9]{2})")}
+_FIELDS = {"yyyy": ("y", "[0-9]{4}"), "MM": ("M", "[0-9]{2}"), "dd": ("d", "[0-9]{2}"),
+           "HH": ("H", "[0-9]{2}"), "mm": ("m", "[0-9]{2}"), "ss": ("s", "[0-9]{2}")}
 
 
-def _format_regex(fmt: str) -> tuple[str, str]:
-    """Turns a fixed-width datetime format into an anchored regex and its field order."""
-    pattern, order, i = "^", "", 0
+def _format_regex(fmt: str) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Turns a fixed-width datetime format into an anchored regex and the position of each field."""
+    pattern, fields, i = "^", {}, 0
     while i < len(fmt):
         for token, (letter, group) in _FIELDS.items():
             if fmt.startswith(token, i):
                 pattern += group
-                order += letter
+                fields[letter] = (i + 1, len(token))
                 i += len(token)
                 break
         else:
             ch = fmt[i]
             pattern += "\\" + ch if not ch.isalnum() else ch
             i += 1
-    return pattern + "$", order
+    return pattern + "$", fields
 
 
 def hour_ending_timestamp(yyyymmdd: Column, hour_ending: Column) -> Column:

@@ -41,7 +41,7 @@ def readings(lines: DataFrame) -> DataFrame:
     body = classified_lines(lines).where(~F.col("is_footer") & F.col("ts").isNotNull())
     body = body.select("probe_id", "ts", "source_file", "line_no", "station_code", "temperature",
                        "conductivity", "conductivity_raw")
-    first = keep_first(body, ["probe_id", "ts"], ["source_file", "line_no"])
+    first = materialize(keep_first(body, ["probe_id", "ts"], ["source_file", "line_no"]), "readings")
     return number_rows(first, KEYS, "ts")
 
 
