@@ -120,3 +120,22 @@ def test_durbin_levinson_matches_yule_walker():
         r = np.array([[rho[abs(i - j)] for j in range(k)] for i in range(k)])
         sol = np.linalg.solve(r, np.array(rho[1:k + 1]))
         assert phi == pytest.approx(sol[-1], abs=1e-12)
+
+
+def test_multitask_descent_reaches_least_squares_and_zeroes_rows():
+    from brackish.plans.regression import multitask_cd
+    rng = np.random.default_rng(11)
+    n, p, h = 400, 5, 3
+    x = rng.normal(size=(n, p))
+    w_true = np.zeros((p, h))
+    w_true[0] = [1.0, 2.0, -1.0]
+    w_true[3] = [0.5, 0.5, 0.5]
+    y = x @ w_true + 0.01 * rng.normal(size=(n, h))
+    xc, yc = x - x.mean(0), y - y.mean(0)
+    sxx, sxy = xc.T @ xc, xc.T @ yc
+    ols = np.linalg.solve(sxx, sxy)
+    assert np.allclose(multitask_cd(sxx, sxy, n, 1e-10, 1.0, iters=5000, tol=1e-12), ols, atol=1e-6)
+    w = multitask_cd(sxx, sxy, n, 0.05, 1.0, iters=5000, tol=1e-12)
+    # Rows of features that play no part are exactly zero across all horizons.
+    assert np.all(w[[1, 2, 4]] == 0.0)
+    assert np.all(np.linalg.norm(w[[0, 3]], axis=1) > 0)
