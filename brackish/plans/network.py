@@ -1,0 +1,164 @@
+"""A dense network forecasting all horizons jointly, trained data-parallel on Spark.
+
+Six dense layers without activations (an affine map overall, as in the original model), dropout
+0.5 on the hidden layers during training, an output per horizon, and a weighted mean-squared error
+with one weight per horizon. Training is parameter averaging: every epoch the current weights are
+broadcast, each partition of the standardised train rows runs mini-batch Adam steps on its rows in
+`mapInPandas`, and the driver averages the returned weights by row count. Only the weights (a few
+thousand numbers per partition) travel; the rows stay on the executors. A validation part of the
+train rows (a seeded tenth, by a hash of probe and time) stops training after `patience`
+epochs without improvement.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from brackish.plans.modelling import FEATURES, HORIZONS, TARGETS, _by_split, _per_horizon, model_table, q, train_statistics
+
+HIDDEN = [64, 64, 32, 32, 16, 16]
+EPOCHS = 10
+BATCH = 64
+LEARNING_RATE = 1e-4
+DROPOUT = 0.5
+PATIENCE = 5
+
+
+def horizon_weight(h: int) -> float:
+    """Loss weight of horizon h: max(0.1, logistic(0.5 (h - 100)))."""
+    return max(0.1, 1.0 / (1.0 + math.exp(-0.5 * (h - 100))))
+
+
+def init_weights(sizes: list[int], seed: int = 7) -> list[np.ndarray]:
+    rng = np.random.default_rng(seed)
+    out = []
+    for a, b in zip(sizes, sizes[1:]):
+        lim = math.sqrt(6.0 / (a + b))
+        out += [rng.uniform(-lim, lim, size=(a, b)), np.zeros(b)]
+    return out
+
+
+def forward(params: list[np.ndarray], x: np.ndarray, rng=None, dropout: float = 0.0):
+    acts, masks = [x], []
+    h = x
+    n_layers = len(params) // 2
+    for i in range(n_layers):
+        h = h @ params[2 * i] + params[2 * i + 1]
+        if rng is not None and dropout > 0 and i < n_layers - 1:
+            m = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+            h = h * m
+            masks.append(m)
+        else:
+            masks.append(None)
+        acts.append(h)
+    return h, acts, masks
+
+
+def train_partition(params, x, y, w, epochs_local, seed, lr=LEARNING_RATE):
+    """Mini-batch Adam on one partition's rows; returns the updated parameters."""
+    rng = np.random.default_rng(seed)
+    p = [a.copy() for a in params]
+    m = [np.zeros_like(a) for a in p]
+    v = [np.zeros_like(a) for a in p]
+    t = 0
+    for _ in range(epochs_local):
+        order = rng.permutation(len(x))
+        for s in range(0, len(x), BATCH):
+            idx = order[s:s + BATCH]
+            out, acts, masks = forward(p, x[idx], rng, DROPOUT)
+            grad_out = 2.0 * (out - y[idx]) * w / len(idx)
+            grads = [None] * len(p)
+            g = grad_out
+            for i in range(len(p) // 2 - 1, -1, -1):
+                if masks[i] is not None:
+                    g = g * masks[i]
+                grads[2 * i] = acts[i].T @ g
+                grads[2 * i + 1] = g.sum(axis=0)
+                g = g @ p[2 * i].T
+            t += 1
+            for k in range(len(p)):
+                m[k] = 0.9 * m[k] + 0.1 * grads[k]
+                v[k] = 0.999 * v[k] + 0.001 * grads[k] ** 2
+                mh, vh = m[k] / (1 - 0.9 ** t), v[k] / (1 - 0.999 ** t)
+                p[k] -= lr * mh / (np.sqrt(vh) + 1e-7)
+    return p
+
+
+def _scaled(m: DataFrame) -> DataFrame:
+    """Model rows with features and targets standardised by each probe's train statistics
+    (`s0`...), and the target statistics (`st0`...) kept to restore forecasts."""
+    cols = FEATURES + TARGETS
+    stats = train_statistics(m).withColumn("column", F.concat(F.lit("st__"), F.col("column")))
+    wide = stats.groupBy("probe_id").pivot("column", [f"st__{c}" for c in cols]).agg(
+        F.first(F.struct("mean", "scale")))
+    d = m.join(wide, "probe_id")
+    scaled = [((q(c) - F.col(f"`st__{c}`.mean")) / F.col(f"`st__{c}`.scale")).alias(f"s{i}") for i, c in enumerate(cols)]
+    keep = [F.col(f"`st__{t}`").alias(f"st{h}") for h, t in enumerate(TARGETS)]
+    return d.select("probe_id", "segment_id", "ts", *[q(c) for c in cols],
+                    *[F.col(f"target_ts_{h}") for h in range(1, HORIZONS + 1)], "in_train", "in_test", *scaled, *keep)
+
+
+def dense_network_forecast(spark: SparkSession, data_dir: str, epochs: int = EPOCHS, seed: int = 7) -> DataFrame:
+    """Trains the network on all probes' standardised train rows and forecasts every horizon for
+    train and test rows, in conductivity units."""
+    m = model_table(spark, data_dir)
+    d = _scaled(m)
+    nf = len(FEATURES)
+    xcols = [f"s{i}" for i in range(nf)]
+    ycols = [f"s{nf + h}" for h in range(HORIZONS)]
+    train = d.where("in_train").withColumn("_val", F.xxhash64("probe_id", "ts") % 10 == 0).select(*xcols, *ycols, "_val")
+    train = train.persist()
+    weights = np.array([horizon_weight(h) for h in range(1, HORIZONS + 1)])
+    params = init_weights([nf] + HIDDEN + [HORIZONS], seed)
+    shapes = [a.shape for a in params]
+    sizes = [a.size for a in params]
+    out_schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("flat", T.ArrayType(T.DoubleType())),
+                               T.StructField("val_sse", T.DoubleType()), T.StructField("val_n", T.LongType())])
+    best, best_loss, waited = params, float("inf"), 0
+    for epoch in range(epochs):
+        bc = spark.sparkContext.broadcast([a.tolist() for a in params])
+
+        def step(it, bc=bc, epoch=epoch):
+            cur = [np.array(a) for a in bc.value]
+            for pdf in it:
+                if pdf.empty:
+                    continue
+                val = pdf["_val"].to_numpy()
+                x, y = pdf[xcols].to_numpy(float), pdf[ycols].to_numpy(float)
+                out, _, _ = forward(cur, x[val])
+                vsse = float(np.sum(((out - y[val]) ** 2) * weights)) if val.any() else 0.0
+                tr = ~val
+                new = train_partition(cur, x[tr], y[tr], weights, 1, seed + epoch) if tr.any() else cur
+                flat = np.concatenate([a.ravel() for a in new]).tolist()
+                yield pd.DataFrame({"n": [int(tr.sum())], "flat": [flat], "val_sse": [vsse], "val_n": [int(val.sum())]})
+
+        parts = train.mapInPandas(step, out_schema).collect()
+        total = sum(r["n"] for r in parts)
+        if total == 0:
+            break
+        avg = sum(np.array(r["flat"]) * r["n"] for r in parts) / total
+        val_loss = sum(r["val_sse"] for r in parts) / max(sum(r["val_n"] for r in parts), 1)
+        params, pos = [], 0
+        for shp, sz in zip(shapes, sizes):
+            params.append(avg[pos:pos + sz].reshape(shp))
+            pos += sz
+        if val_loss < best_loss:
+            best, best_loss, waited = params, val_loss, 0
+        else:
+            waited += 1
+            if waited >= PATIENCE:
+                break
+    train.unpersist()
+    # The trained network is affine: fold it into one matrix and bias and score in Spark.
+    a, b = np.eye(nf), np.zeros(nf)
+    for i in range(len(best) // 2):
+        a, b = a @ best[2 * i], b @ best[2 * i] + best[2 * i + 1]
+    yhat_scaled = [F.lit(float(b[h])) + sum(F.col(x) * float(a[i, h]) for i, x in enumerate(xcols)) for h in range(HORIZONS)]
+    yhat = [yhat_scaled[h] * F.col(f"st{h}.scale") + F.col(f"st{h}.mean") for h in range(HORIZONS)]
+    return _per_horizon(_by_split(d), yhat)
