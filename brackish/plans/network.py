@@ -1,10 +1,10 @@
 """A dense network forecasting all horizons jointly, trained data-parallel on Spark.
 
-Six dense layers without activations (an affine map overall, as in the original model), dropout
+Six dense layers without activations (an affine map overall), dropout
 0.5 on the hidden layers during training, an output per horizon, and a weighted mean-squared error
 with one weight per horizon. Training is parameter averaging: every epoch the current weights are
 broadcast, each partition of the standardised train rows runs mini-batch Adam steps on its rows in
-`mapInPandas`, and the driver averages the returned weights by row count. Only the weights (a few
+`mapInPandas`, and the Spark driver averages the returned weights by row count. Only the weights (a few
 thousand numbers per partition) travel; the rows stay on the executors. A validation part of the
 train rows (a seeded tenth, by a hash of probe and time) stops training after `patience`
 epochs without improvement.
