@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +50,8 @@ def block_seconds(spark: SparkSession) -> int:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for written tables: `brackish.output.dir`, else `spark.checkpoint.dir`.
 
-    Both must name storage every executor can reach; a job never falls back to a machine-local folder.
+    Both must name storage every executor can reach. Only a session that runs in one process (master `local`) may leave
+    them unset; it gets a fresh temporary folder.
     """
     for key in (OUTPUT_DIR_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -57,6 +60,10 @@ def shared_dir(spark: SparkSession) -> str:
     ckpt = spark.sparkContext.getCheckpointDir()
     if ckpt:
         return ckpt.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="brackish-")
+        spark.conf.set(OUTPUT_DIR_CONF, path)
+        return path
     raise RuntimeError("set spark.checkpoint.dir (or brackish.output.dir) to a shared folder")
 
 
