@@ -110,29 +110,39 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW_WORDS, buckets: int | Non
             yield packed()
 
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Buckets come one after another; each is settled when the next begins."""
-        current, kept = None, []
+        """Buckets come one after another; each is settled when the next begins. What they mark goes out together."""
+        current, kept, marked, size = None, [], [], 0
 
-        def settled() -> pa.RecordBatch:
+        def end_bucket() -> int:
             hashes, doc_ids, places = (np.concatenate(x) for x in zip(*kept))
             later = _later(hashes, doc_ids)
-            return _batch(list(found(doc_ids[later], places[later])))
+            marked.append((doc_ids[later], places[later]))
+            kept.clear()
+            return len(marked[-1][1])
+
+        def send() -> pa.RecordBatch:
+            rows = list(found(*(np.concatenate(x) for x in zip(*marked))))
+            marked.clear()
+            return _batch(rows)
 
         for batch in batches:
-            passed = []
             for row in batch.to_pylist():
-                if row["c"] is None:
-                    passed.append(tuple(row[n] for n in _NAMES))
-                    continue
                 if row["part"] != current and kept:
-                    yield settled()
-                    kept = []
+                    size += end_bucket()
                 current = row["part"]
-                kept.append((np.frombuffer(row["c"], np.uint64), _stretch(row["a"], np.int64), _stretch(row["b"], np.int32)))
-            if passed:
-                yield _batch(passed)
+                doc_ids, places = _stretch(row["a"], np.int64), _stretch(row["b"], np.int32)
+                if row["c"] is None:
+                    marked.append((doc_ids, places))
+                    size += len(places)
+                else:
+                    kept.append((np.frombuffer(row["c"], np.uint64), doc_ids, places))
+                if size >= BATCH_WINDOWS:
+                    yield send()
+                    size = 0
         if kept:
-            yield settled()
+            end_bucket()
+        if marked:
+            yield send()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(hash_windows, PACKED)
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(settle, PACKED)

@@ -144,6 +144,17 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = TH
     return kept.mapInArrow(score, StructType([*kept.schema, StructField("score", DoubleType()), StructField("predicted", IntegerType())]))
 
 
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `docs`, with all columns, whose text scores under `threshold`."""
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([model.score(t.as_py()) < threshold for t in batch.column(at)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def labelled_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The model learnt from the labels table, without the documents that are held out."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
