@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,12 +58,6 @@ class BoundedCache(dict):
         return value
 
 
-def word_hasher() -> Callable[[list[bytes]], np.ndarray]:
-    """A function from a list of words (bytes) to their 64-bit hashes; frequent words are hashed once."""
-    cache = BoundedCache(xxhash.xxh3_64_intdigest)
-    return lambda words: np.fromiter(map(cache.__getitem__, words), dtype=np.uint64, count=len(words))
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes, so that any part of them can choose a bucket."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -104,3 +98,41 @@ class RollingHash:
         sums = np.zeros(len(items) + 1, np.uint64)
         np.cumsum(items * self.down[: len(items)], out=sums[1:])
         return mix((sums[self.width:] - sums[:n]) * self.up[:n])
+
+
+# Long texts are hashed in pieces of about this many bytes, cut at white space.
+PIECE_BYTES = 1 << 20
+
+
+class WordHashes:
+    """64-bit hashes of a text's words: runs of other signs than ASCII white space, `fold`ed to A-Z in lower case.
+
+    A word's hash comes from a running sum over the text's bytes, as in RollingHash, so no word is handled by itself.
+    """
+
+    def __init__(self, fold: bool = False):
+        self.values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+        if fold:
+            self.values[65:91] = self.values[97:123]
+        self.is_space = np.zeros(256, bool)
+        self.is_space[[9, 10, 11, 12, 13, 32]] = True
+        self.rolling = RollingHash(1)
+
+    def _piece(self, data: np.ndarray) -> np.ndarray:
+        edges = np.flatnonzero(np.diff(self.is_space[data], prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        self.rolling._grow(len(data))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(self.values[data] * self.rolling.down[: len(data)], out=sums[1:])
+        return mix((sums[ends] - sums[starts]) * self.rolling.up[starts] + (ends - starts).astype(np.uint64))
+
+    def __call__(self, text: pa.Scalar) -> np.ndarray:
+        data = np.frombuffer(text.as_buffer(), np.uint8) if text.is_valid else np.empty(0, np.uint8)
+        found, start = [], 0
+        while start < len(data):
+            end = start + PIECE_BYTES
+            while end < len(data) and not self.is_space[data[end]]:
+                end += 1
+            found.append(self._piece(data[start:end]))
+            start = end
+        return np.concatenate(found) if found else np.empty(0, np.uint64)

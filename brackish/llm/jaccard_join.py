@@ -11,6 +11,7 @@ links that connect parts not yet connected are compared, never all pairs.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.core import materialize
-from brackish.llm.common import RollingHash, documents, lookup, mix, shuffle_partitions, word_hasher
+from brackish.llm.common import RollingHash, WordHashes, documents, lookup, mix, shuffle_partitions
 from brackish.llm.components import connected_components
 
 # Tokens are counted by slots of a table of fixed size, which every task gets.
@@ -41,14 +42,14 @@ BLOCK = 4096
 
 def set_maker(width: int) -> Callable[[pa.Scalar], np.ndarray]:
     """A function from a text to the sorted hashes of its distinct `width`-word shingles, A-Z in lower case."""
-    hasher = word_hasher()
+    hashes = WordHashes(fold=True)
     rolls = {n: RollingHash(n) for n in range(1, width + 1)}
 
     def shingles(text: pa.Scalar) -> np.ndarray:
-        words = text.as_buffer().to_pybytes().lower().split() if text.is_valid else []
-        if not words:
-            return np.empty(0, np.uint64)
-        return np.unique(rolls[min(width, len(words))](hasher(words)))
+        words = hashes(text)
+        if not len(words):
+            return words
+        return np.unique(rolls[min(width, len(words))](words))
 
     return shingles
 
@@ -77,9 +78,7 @@ def describe_sets(docs: DataFrame, width: int) -> tuple[DataFrame, np.ndarray]:
                 nodes.append(node)
                 if node is not None and node not in seen:
                     seen.add(node)
-                    counts += np.bincount((tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=slots).astype(np.uint32) if len(tokens) > slots // 8 else 0
-                    if len(tokens) <= slots // 8:
-                        np.add.at(counts, (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
+                    np.add.at(counts, (tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64), 1)
             n = len(sizes)
             yield _record({"doc_id": (batch.column(0), pa.int64()), "n_shingles": (sizes, pa.int64()), "node": (nodes, pa.int64()), "part": ([None] * n, pa.int32()), "counts": ([None] * n, pa.binary())})
         parts = [zstandard.compress(c.tobytes(), 1) for c in np.split(counts, COUNT_PARTS)]
@@ -141,16 +140,17 @@ def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray
     known = spark.sparkContext.broadcast(levels)  # 2**SLOT_BITS small numbers
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        make, seen, keys, nodes, total = set_maker(width), set(), [], [], 0
+        make, seen, keys, nodes, sizes, total = set_maker(width), set(), [], [], [], 0
 
         def packed() -> pa.RecordBatch:
-            key, node = np.concatenate(keys), np.repeat(np.array(nodes, np.int64), [len(k) for k in keys])
+            counts = [len(k) for k in keys]
+            key, node, size = np.concatenate(keys), np.repeat(np.array(nodes, np.int64), counts), np.repeat(np.array(sizes, np.uint32), counts)
             part = (mix(key) % np.uint64(buckets)).astype(np.int32)
             order = np.argsort(part, kind="stable")
             bounds = np.searchsorted(part[order], np.arange(buckets + 1))
             full = np.flatnonzero(np.diff(bounds)).tolist()
             cut = [order[bounds[p]:bounds[p + 1]] for p in full]
-            return _record({"part": (full, pa.int32()), "keys": ([key[c].tobytes() for c in cut], pa.binary()), "nodes": ([node[c].tobytes() for c in cut], pa.binary())})
+            return _record({"part": (full, pa.int32()), "keys": ([key[c].tobytes() for c in cut], pa.binary()), "nodes": ([node[c].tobytes() for c in cut], pa.binary()), "sizes": ([size[c].tobytes() for c in cut], pa.binary())})
 
         for batch in batches:
             for text in batch.column(0):
@@ -161,45 +161,47 @@ def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray
                 seen.add(node)
                 keys.append(signatures(tokens, known.value, frequent, percent))
                 nodes.append(node)
+                sizes.append(len(tokens))
                 total += len(keys[-1])
                 if total >= 1 << 21:
                     yield packed()
-                    keys, nodes, total = [], [], 0
+                    keys, nodes, sizes, total = [], [], [], 0
         if keys:
             yield packed()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, keys, nodes, known_groups = None, [], [], set()
+        current, kept, known_groups = None, [], set()
 
         def groups() -> pa.RecordBatch:
-            key, node = np.concatenate(keys), np.concatenate(nodes)
-            order = np.lexsort((node, key))
-            key, node = key[order], node[order]
+            key, node, size = (np.concatenate(x) for x in zip(*kept))
+            order = np.lexsort((node, size, key))
+            key, node, size = key[order], node[order], size[order]
             fresh = np.concatenate([[True], (key[1:] != key[:-1]) | (node[1:] != node[:-1])])
-            key, node = key[fresh], node[fresh]
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            key, node, size = key[fresh], node[fresh], size[fresh].astype(np.int64)
+            # Sets of too different sizes can't link, so an entry falls apart where the sizes leave a gap.
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])]))
             ends = np.append(starts[1:], len(key))
             names, members = [], []
             for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-                name = fingerprint(node[a:b].view(np.uint64))
+                group = np.sort(node[a:b])
+                name = fingerprint(group.view(np.uint64))
                 if name not in known_groups:
                     known_groups.add(name)
                     names.append(name)
-                    members.append(node[a:b].tobytes())
+                    members.append(group.tobytes())
             return _record({"entry": (names, pa.int64()), "members": (members, pa.binary())})
 
         for batch in batches:
-            for part, key, node in zip(*(c.to_pylist() for c in batch.columns)):
-                if part != current and keys:
+            for part, key, node, size in zip(*(c.to_pylist() for c in batch.columns)):
+                if part != current and kept:
                     yield groups()
-                    keys, nodes = [], []
+                    kept = []
                 current = part
-                keys.append(np.frombuffer(key, np.uint64))
-                nodes.append(np.frombuffer(node, np.int64))
-        if keys:
+                kept.append((np.frombuffer(key, np.uint64), np.frombuffer(node, np.int64), np.frombuffer(size, np.uint32)))
+        if kept:
             yield groups()
 
-    rows = docs.select("text").mapInArrow(index, "part int, keys binary, nodes binary")
+    rows = docs.select("text").mapInArrow(index, "part int, keys binary, nodes binary, sizes binary")
     met = rows.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "entry long, members binary")
     return materialize(met.dropDuplicates(["entry"]), "index-entries")
 
@@ -230,18 +232,16 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
     `members` has entry, row, column (the blocks compared), block, node, size, sketch and part. With `spanning` only
     enough pairs to connect all that may be linked are returned.
     """
-    def compare(table: pa.Table) -> pa.Table:
-        node, size, part, block = (table.column(c).to_numpy() for c in ("node", "size", "part", "block"))
-        sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-        row, column = table.column("row")[0].as_py(), table.column("column")[0].as_py()
-        group, found = np.arange(len(node)), []
+    def compare(row: int, column: int, block: np.ndarray, node: np.ndarray, size: np.ndarray, part: np.ndarray, sketch: np.ndarray) -> list[tuple[int, int]]:
         order = np.argsort(size, kind="stable")
         node, size, part, block, sketch = node[order], size[order], part[order], block[order], sketch[order]
-        for i in range(len(node)):
-            # Later members are no smaller. Similar sets are of similar size.
-            end = np.searchsorted(size, size[i] * 100 // percent, "right")
-            at = np.arange(i + 1, end)
-            at = at[(part[at] != part[i]) & (group[at] != group[i])] if spanning else at[part[at] != part[i]]
+        group, found = np.arange(len(node)), []
+        for i in range(len(node) - 1):
+            # Later members are no smaller, and similar sets are of similar size.
+            at = np.arange(i + 1, np.searchsorted(size, size[i] * 100 // percent, "right"))
+            at = at[part[at] != part[i]]
+            if spanning:
+                at = at[group[at] != group[i]]
             if row != column:
                 at = at[block[at] != block[i]]
             if not len(at):
@@ -253,10 +253,27 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
                 _, first = np.unique(group[near], return_index=True)
                 near = near[first]
                 group[np.isin(group, group[near])] = group[i]
-            found += [(node[i], node[j]) for j in near.tolist()]
-        return pa.table({"a": pa.array([min(p) for p in found], pa.int64()), "b": pa.array([max(p) for p in found], pa.int64())})
+            found += [(int(min(node[i], node[j])), int(max(node[i], node[j]))) for j in near.tolist()]
+        return found
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Members of an entry follow each other; the last entry of a batch may go on in the next."""
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            table = pa.Table.from_batches([b for b in (rest, batch) if b is not None]) if rest is not None or batch is not None else None
+            if table is None or not len(table):
+                continue
+            entry, row, column, block, node, size, part = (table.column(c).to_numpy() for c in ("entry", "row", "column", "block", "node", "size", "part"))
+            cuts = np.flatnonzero((np.diff(entry) != 0) | (np.diff(row) != 0) | (np.diff(column) != 0)) + 1
+            bounds = [0, *cuts.tolist()] + [len(entry)] * (batch is None)
+            whole = bounds[-1]
+            sketch = np.frombuffer(b"".join(table.column("sketch").slice(0, whole).to_pylist()), np.uint64).reshape(whole, -1) if whole else None
+            pairs = {p for a, b in zip(bounds, bounds[1:]) for p in compare(row[a], column[a], *(x[a:b] for x in (block, node, size, part, sketch)))}
+            rest = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(entry) else None
+            yield _record({"a": ([p[0] for p in pairs], pa.int64()), "b": ([p[1] for p in pairs], pa.int64())})
 
-    return members.groupBy("entry", "row", "column").applyInArrow(compare, "a long, b long").distinct()
+    dealt = members.select("entry", "row", "column", "block", "node", "size", "part", "sketch").repartition("entry", "row", "column")
+    return dealt.sortWithinPartitions("entry", "row", "column").mapInArrow(compare_all, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -290,27 +307,29 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per member and pair of blocks that it takes part in."""
+        names = ["entry", "row", "column", "block", "node"]
         for batch in batches:
+            parts = []
             for entry, packed in zip(*(c.to_pylist() for c in batch.columns)):
                 node = np.frombuffer(packed, np.int64)
-                blocks = -(-len(node) // BLOCK)
                 block = np.arange(len(node)) // BLOCK
-                for row in range(blocks):
-                    for column in range(row, blocks):
-                        at = (block == row) | (block == column)
-                        n = int(at.sum())
-                        yield _record({"entry": ([entry] * n, pa.int64()), "row": ([row] * n, pa.int32()), "column": ([column] * n, pa.int32()), "block": (block[at], pa.int32()), "node": (node[at], pa.int64())})
-
-    members = entries.select("entry", "members").mapInArrow(unpack, "entry long, row int, column int, block int, node long")
+                for row, column in itertools.combinations_with_replacement(range(-(-len(node) // BLOCK)), 2):
+                    at = (block == row) | (block == column)
+                    n = int(at.sum())
+                    parts.append((np.full(n, entry), np.full(n, row), np.full(n, column), block[at], node[at]))
+            if parts:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)], names)
+
+    members = entries.select("entry", "members").mapInArrow(unpack, "entry long, row long, column long, block long, node long")
     sets = sets_of(docs, members.select("node").distinct().join(nodes, "node").select("doc_id", "node"), width)
     sketched = materialize(members.join(sets.select("node", "size", "sketch"), "node"), "entry-members")
 
-    # First as many links as may connect each entry's members, then whatever may connect what is still apart.
+    # An entry of more than BLOCK members is compared by pairs of blocks. First as many links as may connect each entry's members, then whatever may connect what is still apart.
     first = materialize(verified(likely_links(sketched.withColumn("part", F.col("node")), percent, True), sets, percent), "first-links")
     parts = connected_components(first)
     apart = sketched.join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
     more = materialize(verified(likely_links(apart, percent, False), sets, percent), "more-links")
-    roots = connected_components(first.unionByName(more))
+    roots = connected_components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.llm.common import RollingHash, documents, mix, shuffle_partitions, word_hasher
+from brackish.llm.common import RollingHash, WordHashes, documents, mix, shuffle_partitions
 
 WINDOW_WORDS = 13
 
@@ -81,7 +81,7 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW_WORDS, buckets: int | Non
             yield part, False, None, _squeeze(doc_ids[at]), _squeeze(places[at]), None
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, roll = word_hasher(), RollingHash(window)
+        words, roll = WordHashes(), RollingHash(window)
         gathered: list[tuple[int, np.ndarray]] = []
 
         def packed() -> pa.RecordBatch:
@@ -99,7 +99,7 @@ def mark_repeats(docs: DataFrame, window: int = WINDOW_WORDS, buckets: int | Non
         total = 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = roll(hasher(text.as_buffer().to_pybytes().split())) if text.is_valid else roll(np.empty(0, np.uint64))
+                hashes = roll(words(text))
                 if len(hashes):
                     gathered.append((NO_ID if doc_id is None else doc_id, hashes))
                     total += len(hashes)
