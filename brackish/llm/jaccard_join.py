@@ -12,6 +12,7 @@ links that connect parts not yet connected are compared, never all pairs.
 from __future__ import annotations
 
 import itertools
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -111,30 +112,30 @@ def token_levels(counts: np.ndarray, sets: int) -> tuple[np.ndarray, int]:
 def signatures(tokens: np.ndarray, levels: np.ndarray, frequent: int, percent: int) -> np.ndarray:
     """The index entries of a set: rare tokens of its prefix, and frequent ones each with the classes of later tokens.
 
-    A set of n tokens shares at least `percent` % of them with any set it links with. So their first common token is
-    among the first n - least + 1, and the second one among one more.
+    A set of n tokens shares at least `percent` % of them with any set it links with. So the first k common tokens are
+    among the first n - least + k of both sets. The prefix is a few tokens longer than needed for one or two common ones:
+    linked sets then meet in several entries, and a chance meeting in fewer can be ignored.
     """
     n = len(tokens)
     least = -(-percent * n // 100)
+    size = n - least + min(least, 4 + n // 50)
     level = levels[(tokens >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-    order = np.lexsort((tokens, level))[: n - least + 2]
-    first, level = tokens[order], level[order]
-    many = level >= frequent
-    alone = first[: n - least + 1][~many[: n - least + 1]]
-    if least < 2 or not many[: n - least + 1].any():
-        return alone if least >= 2 else first[: n - least + 1]
+    order = np.lexsort((tokens, level))[:size]
+    first, many = tokens[order], level[order] >= frequent
+    if least < 2 or not many.any():
+        return first
     start = int(np.argmax(many))
     kinds = (mix(first) % np.uint64(SECOND_CLASSES)).astype(np.int64)
     pairs = []
     for kind in range(SECOND_CLASSES):
         where = np.flatnonzero(kinds == kind)
         if len(where) and where[-1] > start:
-            pairs.append(mix(first[start:min(where[-1], n - least + 1)] + np.uint64(kind + 1)))
-    return np.concatenate([alone, *pairs])
+            pairs.append(mix(first[start:where[-1]] + np.uint64(kind + 1)))
+    return np.concatenate([first[:start], *pairs])
 
 
 def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray, frequent: int) -> DataFrame:
-    """The distinct groups of nodes that meet in an index entry: (entry, members), members packed and ascending."""
+    """The distinct groups of nodes that meet in index entries: (entry, members, times), members packed and ascending."""
     spark = docs.sparkSession
     buckets = 4 * shuffle_partitions(spark)
     known = spark.sparkContext.broadcast(levels)  # 2**SLOT_BITS small numbers
@@ -170,7 +171,7 @@ def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray
             yield packed()
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, kept, known_groups = None, [], set()
+        current, kept = None, []
 
         def groups() -> pa.RecordBatch:
             key, node, size = (np.concatenate(x) for x in zip(*kept))
@@ -181,15 +182,9 @@ def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray
             # Sets of too different sizes can't link, so an entry falls apart where the sizes leave a gap.
             starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])]))
             ends = np.append(starts[1:], len(key))
-            names, members = [], []
-            for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
-                group = np.sort(node[a:b])
-                name = fingerprint(group.view(np.uint64))
-                if name not in known_groups:
-                    known_groups.add(name)
-                    names.append(name)
-                    members.append(group.tobytes())
-            return _record({"entry": (names, pa.int64()), "members": (members, pa.binary())})
+            members = Counter(np.sort(node[a:b]).tobytes() for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()))
+            names = [fingerprint(np.frombuffer(m, np.uint64)) for m in members]
+            return _record({"entry": (names, pa.int64()), "members": (list(members), pa.binary()), "times": (list(members.values()), pa.int64())})
 
         for batch in batches:
             for part, key, node, size in zip(*(c.to_pylist() for c in batch.columns)):
@@ -202,8 +197,8 @@ def shared_entries(docs: DataFrame, width: int, percent: int, levels: np.ndarray
             yield groups()
 
     rows = docs.select("text").mapInArrow(index, "part int, keys binary, nodes binary, sizes binary")
-    met = rows.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "entry long, members binary")
-    return materialize(met.dropDuplicates(["entry"]), "index-entries")
+    met = rows.repartition("part").sortWithinPartitions("part").mapInArrow(meet, "entry long, members binary, times long")
+    return materialize(met.groupBy("entry").agg(F.first("members").alias("members"), F.sum("times").alias("times")), "index-entries")
 
 
 def sets_of(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
@@ -301,28 +296,31 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     docs = docs.select("doc_id", "text")
     rows, counts = describe_sets(docs, width)
-    nodes = materialize(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "set-nodes")
+    nodes = materialize(rows.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"), F.count("*").alias("copies")), "set-nodes")
     levels, frequent = token_levels(counts, nodes.count())
     entries = shared_entries(docs, width, percent, levels, frequent)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row per member and pair of blocks that it takes part in."""
-        names = ["entry", "row", "column", "block", "node"]
+        names = ["entry", "times", "row", "column", "block", "node"]
         for batch in batches:
             parts = []
-            for entry, packed in zip(*(c.to_pylist() for c in batch.columns)):
+            for entry, packed, times in zip(*(c.to_pylist() for c in batch.columns)):
                 node = np.frombuffer(packed, np.int64)
                 block = np.arange(len(node)) // BLOCK
                 for row, column in itertools.combinations_with_replacement(range(-(-len(node) // BLOCK)), 2):
                     at = (block == row) | (block == column)
                     n = int(at.sum())
-                    parts.append((np.full(n, entry), np.full(n, row), np.full(n, column), block[at], node[at]))
+                    parts.append((np.full(n, entry), np.where(block[at] == row, times * (row == column), 0), np.full(n, row), np.full(n, column), block[at], node[at]))
             if parts:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*parts)], names)
 
-    members = entries.select("entry", "members").mapInArrow(unpack, "entry long, row long, column long, block long, node long")
-    sets = sets_of(docs, members.select("node").distinct().join(nodes, "node").select("doc_id", "node"), width)
-    sketched = materialize(members.join(sets.select("node", "size", "sketch"), "node"), "entry-members")
+    members = materialize(entries.select("entry", "members", "times").mapInArrow(unpack, "entry long, times long, row long, column long, block long, node long"), "entry-nodes")
+    # A set that meets others less often than linked sets do is linked with none.
+    met = members.groupBy("node").agg(F.sum("times").alias("times")).join(nodes, "node")
+    least = F.least(F.floor(F.floor(F.col("size") * percent / 100) / 50) + 2, F.ceil(F.col("size") * percent / 100) - 1)
+    sets = sets_of(docs, met.where(F.col("times") >= least).select("doc_id", "node"), width)
+    sketched = materialize(members.drop("times").join(sets.select("node", "size", "sketch"), "node"), "entry-members")
 
     # An entry of more than BLOCK members is compared by pairs of blocks. First as many links as may connect each entry's members, then whatever may connect what is still apart.
     first = materialize(verified(likely_links(sketched.withColumn("part", F.col("node")), percent, True), sets, percent), "first-links")
