@@ -13,6 +13,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -133,6 +134,12 @@ class ByteBPE:
         return b"".join(map(self.token.__getitem__, ids))
 
 
+@lru_cache(maxsize=1)
+def kept_encoder(path: str) -> ByteBPE:
+    """A worker process runs many tasks, and each finds the frequent words of those before it."""
+    return ByteBPE.from_file(path)
+
+
 def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
@@ -153,7 +160,7 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) ->
     name = ship_file(docs.sparkSession, rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = ByteBPE.from_file(SparkFiles.get(name))
+        bpe = kept_encoder(SparkFiles.get(name))
         decimal = {i: str(i) for i in bpe.token}
         for batch in batches:
             counts, ids_hash, text_hash, all_ids = [], [], [], []

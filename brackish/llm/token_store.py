@@ -18,6 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,12 @@ class WordTokenizer:
         return b"".join(map(self.kept.__getitem__, text.split()))
 
 
+@lru_cache(maxsize=1)
+def kept_tokenizer(path: str) -> WordTokenizer:
+    """A worker process runs many tasks, and each finds the frequent words of those before it."""
+    return WordTokenizer(path)
+
+
 def pack_file(doc_ids: list[int | None], ends: np.ndarray, ids: bytes) -> bytes:
     """One file's content but for the closing line feed. `doc_ids` ascend, with nulls first; `ids` have 4 bytes each."""
     nulls = sum(d is None for d in doc_ids)
@@ -100,7 +107,7 @@ def write_tokens(docs: DataFrame, vocabulary: str, path: str, end_id: int = END_
     end = np.array([end_id], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(SparkFiles.get(name))
+        tokenizer = kept_tokenizer(SparkFiles.get(name))
         doc_ids: list[int | None] = []
         parts: list[bytes] = []
         ends: list[int] = []
