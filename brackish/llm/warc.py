@@ -114,7 +114,8 @@ def write_archive(records: DataFrame, path: str, date: str, chunk_bytes: int = C
 
     rows = records.select("record_id", "uri", "payload", "payload_bytes", "payload_digest", "refers_to")
     # The text writer puts a row's bytes into a file as they are, and the record's last line feed after them.
-    rows.mapInArrow(write, "segment binary").select(F.col("segment").cast("string").alias("value")).write.text(path)
+    # Files are compressed as a whole; one is as large as a task's share of the records.
+    rows.mapInArrow(write, "segment binary").select(F.col("segment").cast("string").alias("value")).write.option("compression", "gzip").text(path)
     return archive
 
 
