@@ -9,6 +9,7 @@ linear time.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 import re
@@ -48,7 +49,7 @@ class ByteBPE:
         self.split = regex.compile(pattern).findall
         self.bitmap = [0] * ((max(ranks.values()) >> 8) + 1)
         self.runs = re.compile(RUN_PATTERN).findall
-        self.pieces = BoundedCache(self._packed_piece)
+        self.pieces = BoundedCache(self._packed_piece, 1 << 19)
         self.cache = BoundedCache(self._packed_run, 1 << 19)
 
     @classmethod
@@ -137,6 +138,7 @@ class ByteBPE:
 @lru_cache(maxsize=1)
 def kept_encoder(path: str) -> ByteBPE:
     """A worker process runs many tasks, and each finds the frequent words of those before it."""
+    gc.set_threshold(500_000)  # merging makes many short-lived lists and no cycles
     return ByteBPE.from_file(path)
 
 
