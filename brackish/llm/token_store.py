@@ -17,6 +17,7 @@ import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from brackish.core import shared_dir
 from brackish.llm.byte_bpe import ship_file
-from brackish.llm.common import BoundedCache, documents
+from brackish.llm.common import documents
 from brackish.llm.elias_fano import EliasFano, encode
 
 MAGIC = b"TOKS1\n"
@@ -40,6 +41,10 @@ END_ID = 2
 FILE_IDS = 1 << 23
 
 
+# The ids of so many words are kept; then the tokenizer starts anew.
+KEPT_WORDS = 1 << 20
+
+
 class WordTokenizer:
     """The tokenizers library on whole texts, with the ids of frequent words kept.
 
@@ -53,14 +58,19 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.kept: BoundedCache = BoundedCache(self._encode, 1 << 19)
-
-    def _encode(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        self.kept: dict[bytes, bytes] = {}
 
     def encode(self, text: bytes) -> bytes:
         """The ids as little-endian unsigned 32-bit integers."""
-        return b"".join(map(self.kept.__getitem__, text.split()))
+        words = text.split()
+        new = [w for w in set(words) if w not in self.kept]
+        if new:
+            if len(self.kept) >= KEPT_WORDS:
+                self.kept.clear()
+                new = list(set(words))
+            for word, found in zip(new, self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)):
+                self.kept[word] = array("I", found.ids).tobytes()
+        return b"".join(map(self.kept.__getitem__, words))
 
 
 @lru_cache(maxsize=1)
