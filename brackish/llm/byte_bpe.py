@@ -14,7 +14,6 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -49,8 +48,8 @@ class ByteBPE:
         self.split = regex.compile(pattern).findall
         self.bitmap = [0] * ((max(ranks.values()) >> 8) + 1)
         self.runs = re.compile(RUN_PATTERN).findall
-        self.pieces = BoundedCache(self._packed_piece, 1 << 19)
-        self.cache = BoundedCache(self._packed_run, 1 << 19)
+        self.pieces = BoundedCache(self._packed_piece)
+        self.cache = BoundedCache(self._packed_run)
 
     @classmethod
     def from_file(cls, path: str) -> ByteBPE:
@@ -135,13 +134,6 @@ class ByteBPE:
         return b"".join(map(self.token.__getitem__, ids))
 
 
-@lru_cache(maxsize=1)
-def kept_encoder(path: str) -> ByteBPE:
-    """A worker process runs many tasks, and each finds the frequent words of those before it."""
-    gc.set_threshold(500_000)  # merging makes many short-lived lists and no cycles
-    return ByteBPE.from_file(path)
-
-
 def rank_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
@@ -162,7 +154,8 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) ->
     name = ship_file(docs.sparkSession, rank_file)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = kept_encoder(SparkFiles.get(name))
+        gc.set_threshold(500_000)  # merging makes many short-lived lists and no cycles
+        bpe = ByteBPE.from_file(SparkFiles.get(name))
         decimal = {i: str(i) for i in bpe.token}
         for batch in batches:
             counts, ids_hash, text_hash, all_ids = [], [], [], []
