@@ -6,6 +6,7 @@ derive reports, resampled grids and encodings from those series.
 
 from __future__ import annotations
 
+import uuid
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,7 +84,7 @@ def river_discharge(lines: DataFrame) -> DataFrame:
 def load_river_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged river discharge, upserted into the shared discharge table, which it returns."""
     merged = river_discharge(read_table(spark, data_dir, "discharge_lines"))
-    stored = upsert(merged, table_path(spark, "river_discharge"), ["location_code", "ts"], ["source_file"])
+    stored = upsert(merged, table_path(spark, f"river_discharge-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}"), ["location_code", "ts"], ["source_file"])
     return stored.select("location_code", "ts", "discharge", "source_file")
 
 
