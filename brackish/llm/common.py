@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,21 +41,6 @@ def lookup(facts: DataFrame, table: DataFrame, key: str, weight: str, total: int
     return direct.unionByName(rest)
 
 
-class BoundedCache(dict):
-    """A dict that computes missing values and starts anew when it holds `limit` entries."""
-
-    def __init__(self, make: Callable, limit: int = 1 << 18):
-        super().__init__()
-        self.make, self.limit = make, limit
-
-    def __missing__(self, key):
-        value = self.make(key)
-        if len(self) >= self.limit:
-            self.clear()
-        self[key] = value
-        return value
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Spreads the bits of 64-bit hashes, so that any part of them can choose a bucket."""
     h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)

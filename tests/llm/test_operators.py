@@ -54,6 +54,24 @@ def test_byte_bpe_equals_tiktoken_and_decodes_to_the_text(docs, rows):
     assert found == sorted(want)
 
 
+def test_merges_follow_ranks_one_by_one_under_any_vocabulary():
+    """Random vocabularies, made up for the test, have merges that bring up pairs of lower ranks."""
+    def plain(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+        parts = [piece] if piece in ranks else [piece[i:i + 1] for i in range(len(piece))]
+        while found := [(ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
+            i = min(found)[1]
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return [ranks[p] for p in parts]
+
+    for seed in range(60):
+        draw = random.Random(seed)
+        longer = sorted({"".join(draw.choices("ab", k=draw.randint(2, 5))).encode() for _ in range(12)})
+        draw.shuffle(longer)
+        ranks = {token: rank for rank, token in enumerate([bytes([b]) for b in range(256)] + longer)}
+        texts = ["".join(draw.choices("ab", k=draw.randint(0, 40))) for _ in range(30)]
+        assert [ids.tolist() for ids in byte_bpe.ByteBPE(ranks).encode(texts)] == [plain(t.encode(), ranks) for t in texts]
+
+
 @pytest.mark.parametrize("values", [[], [0], [5, 5, 5], [0, 1 << 40], list(range(0, 9000, 3))])
 def test_elias_fano_round_trip(values):
     read = elias_fano.EliasFano(elias_fano.encode(np.array(values, np.uint64)))
