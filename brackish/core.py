@@ -19,19 +19,9 @@ DEFAULT_BLOCK_SECONDS = 7 * 24 * 3600
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Reads one Parquet table `<data_dir>/<name>.parquet`.
-
-    A scan yields one task per file split; a table stored as one big row group would leave all
-    parsing before the first shuffle to one task. When the scan has fewer splits than the session
-    has cores, its rows are spread over all cores first by a hash of the first column (the row id
-    of every raw table), which needs no sort. Large tables arrive in many splits and are read as
-    they are.
-    """
-    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores, df.columns[0])
-    return df
+    """Reads one Parquet table `<data_dir>/<name>.parquet`. A scan has one task per row group at most, so
+    tables are best written in row groups of moderate size."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def conf_int(spark: SparkSession, key: str, default: int) -> int:

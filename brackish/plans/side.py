@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brackish.core import materialize, read_table, table_path, upsert
-from brackish.functions.timefn import round_down, round_nearest, round_up
+from brackish.functions.timefn import add_seconds, round_down, round_nearest, round_up
 from brackish.functions.parsing import parse_timestamp
 from brackish.operators.features import add_rolling, streak_counts
 from brackish.operators.gaps import gap_report
-from brackish.operators.grid import (interpolate_by_row, regularize_grid, resample_mean,
+from brackish.operators.grid import (grid_marks, interpolate_by_row, regularize_grid, resample_mean,
                                      resample_timeweighted, step_table)
 from brackish.operators.sequence import number_rows
 from brackish.sources.side import (ALL_LEVEL_GAUGES, DISCHARGE_RANGE, LEVEL_GAUGES, WEATHER_CHANNELS,
@@ -38,9 +38,9 @@ def canal_series(lines: DataFrame, fill_limit: int = CANAL_FILL_LIMIT) -> DataFr
     linearly by position, longer runs and the series ends stay NULL.
     """
     keys = ["station_code"]
-    numbered = number_rows(canal_first_readings(lines), keys, "ts")
+    numbered = materialize(number_rows(canal_first_readings(lines), keys, "ts"), "canal-readings")
     steps = step_table(numbered, keys, "ts")
-    gridded = regularize_grid(numbered, keys, "ts", step_minutes=GRID_STEP_MINUTES, steps=steps)
+    gridded = materialize(regularize_grid(numbered, keys, "ts", step_minutes=GRID_STEP_MINUTES, steps=steps), "canal-grid")
     filled = interpolate_by_row(gridded, keys, ["conductivity", "level"], limit=fill_limit, fill_tail=False)
     return filled.select("station_code", "ts", "conductivity", "level")
 
@@ -129,9 +129,9 @@ def activity_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     ).select("pump_code", "streak_start", "streak_end", F.col("is_active").cast("int"), "n_rows", "mean_flow")
 
 
-def pump_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def pump_features(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
     """Running state, position within on and off streaks and 6- and 144-row mean flow per pump."""
-    d = pump_streaks(pump_readings(read_table(spark, data_dir, "pump_log")))
+    d = pump_streaks(pump_readings(read_table(spark, data_dir, f"{prefix}pump_log")))
     plan = [("flow", "mean", 0, 6), ("flow", "mean", 0, 144)]
     d = add_rolling(d, ["pump_code"], plan)
     return d.select("pump_code", "ts", "flow", F.col("is_active").cast("int"),
@@ -180,16 +180,25 @@ def load_level_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_readings(read_table(spark, data_dir, "level_readings")).select("group_code", "ts", *LEVEL_GAUGES)
 
 
-def level_gap_report(spark: SparkSession, data_dir: str, min_size: int = 1) -> DataFrame:
-    """Gaps longer than `min_size` rows for every level gauge, after adding missing 10-minute marks."""
-    keys = ["group_code"]
-    levels = number_rows(level_readings(read_table(spark, data_dir, "level_readings")), keys, "ts")
-    gridded = materialize(regularize_grid(levels, keys, "ts", step_minutes=GRID_STEP_MINUTES, force=True),
-                          "level_grid")
-    gaps = gap_report(gridded, keys, "ts", LEVEL_GAUGES, min_size=min_size)
+def level_gaps(levels: DataFrame, min_size: int = 1) -> DataFrame:
+    """Runs of more than `min_size` rows without a value per group and gauge. A group first gets an empty
+    row at every whole 10-minute mark between its first and last reading that has no reading."""
+    keys, step = ["group_code"], GRID_STEP_MINUTES * 60
+    seconds = F.timestamp_diff("SECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("first_ts"))
+    bounds = levels.groupBy(*keys).agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).select(
+        *keys, add_seconds(F.col("first_ts"), F.pmod(-seconds, F.lit(step))).alias("first_mark"), "last_ts").where("first_mark <= last_ts")
+    marks = grid_marks(bounds, keys, "first_mark", "last_ts", step, "ts").select(*keys, "ts")
+    missing = marks.join(levels, [*keys, "ts"], "left_anti")
+    rows = levels.select(*keys, "ts", *LEVEL_GAUGES).unionByName(missing, allowMissingColumns=True)
+    gaps = gap_report(materialize(number_rows(rows, keys, "ts"), "level_grid"), keys, "ts", LEVEL_GAUGES, min_size=min_size)
     return gaps.select("group_code", "channel", "gap_start", F.col("gap_size").cast("bigint"))
 
 
+def level_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of two or more rows for every level gauge, after adding missing 10-minute marks."""
+    return level_gaps(level_readings(read_table(spark, data_dir, "level_readings")))
+
+
 def interpolate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every missing level filled linearly by row position; leading gaps stay, the end carries."""
     keys = ["group_code"]

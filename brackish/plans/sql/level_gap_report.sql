@@ -3,12 +3,11 @@ WITH lv AS (SELECT * FROM @load_level_series@), bounds AS (
     SELECT group_code, min(ts) AS lo, max(ts) AS hi FROM lv GROUP BY 1
 ), grid AS (
     SELECT g.group_code, g.ts, l.level_north, l.level_south, l.level_east, l.level_west
-    FROM (SELECT group_code, unnest(generate_series(lo, hi, INTERVAL 10 MINUTE)) AS ts FROM bounds) g
+    FROM (SELECT group_code, unnest(generate_series(time_bucket(INTERVAL 10 MINUTE, lo + INTERVAL 599 SECOND), hi, INTERVAL 10 MINUTE)) AS ts FROM bounds) g
     LEFT JOIN lv l ON g.group_code = l.group_code AND g.ts = l.ts
     UNION ALL
     SELECT l.group_code, l.ts, l.level_north, l.level_south, l.level_east, l.level_west
-    FROM lv l JOIN bounds b USING (group_code)
-    WHERE date_diff('second', b.lo, l.ts) % 600 <> 0
+    FROM lv l WHERE epoch(l.ts)::BIGINT % 600 <> 0
 ), longf AS (
     UNPIVOT grid ON level_north, level_south, level_east, level_west INTO NAME channel VALUE v
 ), longn AS (

@@ -30,7 +30,6 @@ KEYS = ["probe_id"]
 ARIMA_ORDERS = [(1, 1, 1), (5, 1, 1), (6, 2, 6)]
 LONG_AR = 20
 FORECAST_HOURS = 36
-ADF_LAG_CAP = 24
 
 
 def diff_stack(x: DataFrame, keys: Sequence[str], max_d: int, value: str = "x") -> DataFrame:
@@ -91,7 +90,8 @@ def _max_len(series: DataFrame, keys: list[str]) -> int:
 
 def kpss(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """KPSS level-stationarity statistic per key: the scaled sum of squared partial sums of the
-    demeaned series over its Bartlett long-run variance."""
+    demeaned series over its Bartlett long-run variance. A constant series or one of up to three values
+    gets nulls."""
     keys = list(keys)
     means = series.groupBy(*keys).agg(F.avg("y").alias("_mu"))
     e = series.join(means, keys).withColumn("_e", F.col("y") - F.col("_mu"))
@@ -110,7 +110,7 @@ def kpss(series: DataFrame, keys: Sequence[str]) -> DataFrame:
             n = int(r["_n"])
             lags = min(short_lags(n), lmax)
             lrv = _bartlett([r[f"_c{k}"] for k in range(lmax + 1)], n, lags) if n > 0 else 0.0
-            stat = float(r["_ss"]) / (n * n * lrv) if n > 1 and lrv > 0 else None
+            stat = float(r["_ss"]) / (n * n * lrv) if n > 3 and lrv > 0 else None
             crit = KPSS_LEVEL_CRITICAL["5%"]
             rows.append([r[k] for k in keys] + [n, lags, stat, None if stat is None else kpss_pvalue(stat), crit,
                                                 None if stat is None else stat < crit])
@@ -121,24 +121,35 @@ def kpss(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- ADF
 
-def adf(series: DataFrame, keys: Sequence[str], lag_cap: int = ADF_LAG_CAP) -> DataFrame:
-    """Augmented Dickey-Fuller test with a constant per key; the lag order up to
-    min(12 (n/100)^(1/4), n/2 - 2, lag_cap) minimises AIC on the common sample."""
+def adf(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Augmented Dickey-Fuller test with a constant per key. The lag order up to
+    min(12 (n/100)^(1/4), n/2 - 2) minimises AIC on the common sample; the statistic then comes from
+    all rows that have that many lags. A constant or very short series gets nulls."""
     keys = list(keys)
-    big = min(lag_cap, int(12 * (_max_len(series, keys) / 100.0) ** 0.25))
+    n = F.col("_n")
+    maxlag = F.least(F.floor(F.lit(12.0) * F.pow(n / 100.0, 0.25)), F.floor(n / 2) - 2).cast("int")
     ranked = _with_rank(series, keys)
-    maxlag = F.least(F.floor(F.lit(12.0) * F.pow(F.col("_n") / 100.0, 0.25)), F.floor(F.col("_n") / 2) - 2,
-                     F.lit(big)).cast("int")
-    ranked = ranked.withColumn("_maxlag", maxlag)
-
+    longest = int(12 * (_max_len(series, keys) / 100.0) ** 0.25)
+    search = materialize(_adf_fits(ranked.withColumn("_lags", maxlag), keys, longest, True), "adf-lags")
+    chosen = search.where("used_lag IS NOT NULL").select(*keys, F.col("used_lag").alias("_lags"))
+    most = chosen.agg(F.max("_lags")).first()[0] or 0
+    fits = _adf_fits(ranked.join(chosen, keys), keys, most, False).drop("aic")
+    return (search.select(*keys, F.col("n_obs").alias("_common"), "aic").join(fits, keys, "left")
+            .select(*keys, F.coalesce("n_obs", "_common").alias("n_obs"), "used_lag", "statistic", "p_value", "crit_1pct",
+                    "crit_5pct", "crit_10pct", "aic", "stationary"))
+
+
+def _adf_fits(ranked: DataFrame, keys: list[str], big: int, search: bool) -> DataFrame:
+    """The regression per key on the rows with `_lags` lagged differences (at most `big`), using all of
+    them or, with `search`, the number of them with the smallest AIC."""
     def build(w):
         out = [F.lag("y", 1).over(w).alias("ylag"), (F.col("y") - F.lag("y", 1).over(w)).alias("dy")]
         out += [(F.lag("y", i).over(w) - F.lag("y", i + 1).over(w)).alias(f"dyl{i}") for i in range(1, big + 1)]
         return out
 
-    d = windowed(ranked, keys, build, before=big + 1).where(F.col("_r") >= F.col("_maxlag") + 1)
+    d = windowed(ranked, keys, build, before=big + 1).where((F.col("_r") >= F.col("_lags") + 1) & F.col("dy").isNotNull())
     xcols = ["ylag"] + [f"dyl{i}" for i in range(1, big + 1)]
-    gram = centred_gram(d.select(*keys, "_maxlag", *xcols, "dy").fillna(0.0, subset=xcols), [*keys, "_maxlag"],
+    gram = centred_gram(d.select(*keys, "_lags", *xcols, "dy").fillna(0.0, subset=xcols), [*keys, "_lags"],
                         xcols, ["dy"])
     schema = T.StructType([gram.schema[k] for k in keys] + [
         T.StructField("n_obs", T.LongType()), T.StructField("used_lag", T.IntegerType()),
@@ -150,9 +161,9 @@ def adf(series: DataFrame, keys: Sequence[str], lag_cap: int = ADF_LAG_CAP) -> D
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
         for _, r in pdf.iterrows():
-            n, ml = int(r["n"]), int(r["_maxlag"])
+            n, ml = int(r["n"]), max(int(r["_lags"]), 0)
             best = None
-            for p in range(0, max(ml, 0) + 1):
+            for p in range(0 if search else ml, ml + 1):
                 cols = xcols[:p + 1]
                 sxx = np.array([[r[_cp(a, b)] if _cp(a, b) in r else r[_cp(b, a)] for b in cols] for a in cols])
                 sxy = np.array([r[_cp(a, "dy")] for a in cols])
@@ -194,7 +205,7 @@ def pp(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     d = windowed(series, keys, build, before=1).where(F.col("ylag").isNotNull())
     gram = centred_gram(d.select(*keys, "ylag", "y"), keys, ["ylag"], ["y"])
-    coef = gram.select(*keys, "n", (F.col(_cp("ylag", "y")) / F.col(_cp("ylag", "ylag"))).alias("rho"),
+    coef = gram.select(*keys, "n", F.try_divide(_cp("ylag", "y"), _cp("ylag", "ylag")).alias("rho"),
                        F.col(_m("ylag")).alias("mx"), F.col(_m("y")).alias("my"),
                        F.col(_cp("ylag", "ylag")).alias("sxx"))
     u = d.join(coef, keys).withColumn("_u", F.col("y") - F.col("my") - F.col("rho") * (F.col("ylag") - F.col("mx")))
@@ -327,7 +338,7 @@ def arima_models(x: DataFrame, orders: Sequence[tuple[int, int, int]] = ARIMA_OR
                      F.lit(q).alias("q"), F.col("intercept").alias("const"),
                      F.slice("coef", 1, p).alias("ar") if p else F.array().cast("array<double>").alias("ar"),
                      F.slice("coef", p + 1, q).alias("ma") if q else F.array().cast("array<double>").alias("ma"),
-                     "n_obs", (F.col("_ssr") / (F.col("n_obs") - k)).alias("sigma2"))
+                     "n_obs", F.try_divide("_ssr", F.col("n_obs") - k).alias("sigma2"))
         f = f.withColumn("aic", F.col("n_obs") * F.log(F.col("sigma2")) + 2 * (k + 1))
         rr = r.select("probe_id", F.lit(name).alias("order"), POS, "_eps")
         fits = f if fits is None else fits.unionByName(f)
@@ -371,7 +382,7 @@ def residual_diagnostics(spark: SparkSession, data_dir: str, lb_lags: int = 10)
     c = r.join(m.select(*keys, "mean"), keys).withColumn("_c", F.col("_eps") - F.col("mean"))
     sums = lagged_product_sums(c, keys, "_c", lb_lags).drop("_n")
     j = m.join(sums, keys).join(fits.select(*keys, "p", "q"), keys)
-    acf = F.array(*[F.col(f"_c{k}") / F.col("_c0") for k in range(1, lb_lags + 1)])
+    acf = F.array(*[F.try_divide(f"_c{k}", "_c0") for k in range(1, lb_lags + 1)])
     lb = F.col("n") * (F.col("n") + 2) * F.aggregate(
         F.sequence(F.lit(1), F.lit(lb_lags)), F.lit(0.0),
         lambda acc, k: acc + F.pow(F.element_at(acf, k), 2) / (F.col("n") - k))
