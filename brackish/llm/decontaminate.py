@@ -40,6 +40,20 @@ def seed_rows(texts: DataFrame, key: str) -> DataFrame:
     return texts.select(key, words(F.col("text")).alias("tokens")).select(key, F.inline(hashed))
 
 
+def longest_stretch(least_share: float) -> Column:
+    """The stretch with most equal words that counts as an overlap, as (equal_words, passage_words), or null.
+
+    `same` holds the places of equal words, `passage_words` the length from the first to the last seed, `enough` the
+    equal words needed. Where the whole has too many other words, every stretch between two equal words is tried, so a
+    rewritten part doesn't hide what is equal before or behind it.
+    """
+    def counts(equal: Column, passage: Column) -> Column:
+        return F.when((equal >= F.col("enough")) & (equal >= least_share * passage), F.struct(equal.alias("equal_words"), passage.alias("passage_words")))
+
+    parts = F.transform("same", lambda first, i: F.array_max(F.transform("same", lambda last, j: counts(j - i + 1, last - first + 1))))
+    return F.coalesce(counts(F.size("same"), F.col("passage_words")), F.array_max(parts))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that share a passage.
 
@@ -68,11 +82,10 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     lined = (spans.join(texts, F.col("doc_id").eqNullSafe(F.col("doc"))).join(items, F.col("item_id").eqNullSafe(F.col("item")))
              .select("doc_id", "item_id", F.size("item_words").alias("item_size"), (F.col("end") - F.col("first")).alias("passage_words"),
                      F.slice("item_words", begin + 1, length).alias("a"), F.slice(words(F.col("text")), begin + F.col("shift") + 1, length).alias("b")))
-    equal = F.size(F.filter(F.zip_with("a", "b", lambda a, b: a == b), lambda same: same))
-    compared = lined.withColumn("equal_words", equal).where(
-        (F.col("equal_words") >= F.least(F.lit(least_words), F.ceil(F.col("item_size") / 2))) & (F.col("equal_words") >= least_share * F.col("passage_words")))
-    best = F.max(F.struct("equal_words", "passage_words")).alias("best")
-    return compared.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+    same = F.array_compact(F.transform("a", lambda word, i: F.when(word == F.get("b", i), i)))
+    compared = lined.select("doc_id", "item_id", "passage_words", F.least(F.lit(least_words), F.ceil(F.col("item_size") / 2)).alias("enough"), same.alias("same"))
+    best = compared.select("doc_id", "item_id", longest_stretch(least_share).alias("best")).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    return best.where("best IS NOT NULL").select("doc_id", "item_id", "best.*")
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

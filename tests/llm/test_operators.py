@@ -140,6 +140,18 @@ def test_benchmark_passages_are_found_with_replaced_words(spark):
     assert decontaminate.find_overlaps(docs.limit(0), benchmark).isEmpty()
 
 
+def test_benchmark_passages_are_found_around_rewritten_stretches(spark):
+    item, other = prose(21, 60).split(), [f"other{i}" for i in range(60)]
+    middle = [*item[:20], *other[20:40], *item[40:]]
+    # Two close parts count only together, and the third is too far away to count with them.
+    close = [*item[:8], *other[8:10], *item[10:18], *other[18:52], *item[52:]]
+    scattered = [*item[:8], *other[8:52], *item[52:]]
+    docs = spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate((middle, close, scattered, item))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: (r.equal_words, r.passage_words) for r in decontaminate.find_overlaps(docs, benchmark).collect()}
+    assert found == {0: (20, 20), 1: (16, 18), 3: (60, 60)}
+
+
 def test_archive_keeps_equal_pages_once_and_splits_long_ones(spark):
     # Made-up pages; one holds what looks like a record of its own.
     long = "<p>" + "ab" * 3000
