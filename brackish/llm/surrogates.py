@@ -46,6 +46,9 @@ SYLLABLES = {
 }
 ENDINGS = {"latin": ("us", "ia"), "cyrillic": ("ов", "ова")}
 
+# A credential with fewer letters and digits than this has too few surrogates of its format, or none but itself.
+LEAST_REPLACED = 6
+
 
 def kind_of(original: Column) -> Column:
     kind = F.lit(None).cast("string")
@@ -94,10 +97,13 @@ def surrogate(original: Column, kind: Column, key: str, attempt: Column) -> Colu
     """The surrogate of an original; another `attempt` gives another one."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(original), attempt.cast("string")), 512)
     numbers = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") for i in range(3)]
+    start = F.regexp_extract(original, KEPT_START, 0)
+    replaced = F.length(F.regexp_replace(F.substring(original, F.length(start) + 1, F.length(original)), r"[^\p{L}\d]", ""))
     return (F.when(kind == "name", _named(original, key, attempt))
             # Addresses of a private network and of a domain that is reserved for examples reach nobody.
             .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(n % 256).cast("string") for n in numbers]))
             .when(kind == "email", F.concat(_formatted(F.substring_index(original, "@", 1), digest), F.lit("@mail"), (numbers[0] % 1000).cast("string"), F.lit(".example.org")))
+            .when((kind == "secret") & (replaced < LEAST_REPLACED), F.concat(start, F.substring(digest, 1, 16)))
             .otherwise(_formatted(original, digest)))
 
 

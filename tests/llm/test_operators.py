@@ -189,6 +189,15 @@ def test_surrogates_are_consistent_and_keep_the_format(spark):
     assert (found[1].n_replaced, found[3].text, found[4].text) == (7, None, "nothing")
 
 
+def test_credentials_without_letters_get_surrogates(spark):
+    # Made-up credentials, masked or of few letters and digits; the ten last ones use up their format.
+    texts = ["password=****** x", "token: -------- x", *[f"pwd=*****{i} x" for i in range(10)]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in surrogates.replace_personal_data(docs, "secret").collect()}
+    assert len(set(found.values()) - set(texts)) == len(texts)
+    assert found[0].startswith("password=") and found[1].startswith("token: ") and all(t.endswith(" x") for t in found.values())
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
