@@ -7,6 +7,8 @@ gender. A table of all surrogates is checked, so that no two different originals
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,55 +77,80 @@ def _formatted(original: Column, digest: Column) -> Column:
     return F.array_join(F.transform(F.split(original, ""), one), "")
 
 
-def _named(original: Column, key: str, attempt: Column) -> Column:
-    """A title with new names. Each name has its own surrogate, so a surname alone gets the same one as in a full name."""
-    title = F.regexp_extract(original, KEPT_START, 0)
-    bare = F.regexp_replace(title, r"[. ]", "")
-    ending = F.when(bare.isin(*FEMALE), 1).when(bare.isin(*MALE), 0)
+def _stem(name: Column, key: str, attempt: Column) -> Column:
+    """Syllables that stand for a name. Each further attempt takes two more, so there is room for any number of names."""
+    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(name), attempt.cast("string")), 256)
+    digits = F.split(F.substring(digest, F.lit(1), 4 + 2 * attempt), "")
 
-    def one(name: Column) -> Column:
-        digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit("name"), F.lower(name), attempt.cast("string")), 256)
-        made = F.lit(None).cast("string")
-        for script, rule in (("latin", r"\p{L}"), ("cyrillic", r"\p{IsCyrillic}")):
-            table, ends = F.array(*map(F.lit, SYLLABLES[script])), F.array(*map(F.lit, ENDINGS[script]))
-            parts = [F.get(table, F.conv(F.substring(digest, i + 1, 1), 16, 10).cast("int")) for i in range(4)]
-            made = F.when(name.rlike(rule), F.initcap(F.concat(*parts, F.coalesce(F.get(ends, ending), F.lit(""))))).otherwise(made)
-        return made
+    def spelt(script: str) -> Column:
+        table = F.array(*map(F.lit, SYLLABLES[script]))
+        return F.array_join(F.transform(digits, lambda digit: F.get(table, F.conv(digit, 16, 10).cast("int"))), "")
 
-    return F.concat(title, F.array_join(F.transform(F.split(F.substring(original, F.length(title) + 1, F.length(original)), "[ -]"), one), " "))
+    return F.when(name.rlike(r"\p{IsCyrillic}"), spelt("cyrillic")).otherwise(spelt("latin"))
 
 
 def surrogate(original: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an original; another `attempt` gives another one."""
+    """The surrogate of an original that is no name; another `attempt` gives another one."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(original), attempt.cast("string")), 512)
     numbers = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") for i in range(3)]
     start = F.regexp_extract(original, KEPT_START, 0)
     replaced = F.length(F.regexp_replace(F.substring(original, F.length(start) + 1, F.length(original)), r"[^\p{L}\d]", ""))
-    return (F.when(kind == "name", _named(original, key, attempt))
-            # Addresses of a private network and of a domain that is reserved for examples reach nobody.
-            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(n % 256).cast("string") for n in numbers]))
+    # Addresses of a private network and of a domain that is reserved for examples reach nobody.
+    return (F.when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(n % 256).cast("string") for n in numbers]))
             .when(kind == "email", F.concat(_formatted(F.substring_index(original, "@", 1), digest), F.lit("@mail"), (numbers[0] % 1000).cast("string"), F.lit(".example.org")))
             .when((kind == "secret") & (replaced < LEAST_REPLACED), F.concat(start, F.substring(digest, 1, 16)))
             .otherwise(_formatted(original, digest)))
 
 
-def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
-    """A written table (original, mentions, kind, surrogate) with a surrogate of its own for each original.
+def without_clashes(originals: DataFrame, taken: DataFrame, made: Callable[[Column], Column]) -> DataFrame:
+    """`originals` as a written table with a `surrogate` of its own for each, which `made` gives for an attempt.
 
-    Where surrogates clash, or equal an original, all but the smallest original get another one, until none clashes.
-    Originals that differ only in case count as one.
+    Where surrogates clash, or are in the column `clash` of `taken`, all but the smallest original get another one, until
+    none clashes. Originals that differ only in case count as one.
     """
-    originals = mentions.groupBy("original").agg(F.count("*").alias("mentions")).withColumn("kind", kind_of(F.col("original")))
-    table = materialize(originals.withColumn("attempt", F.lit(0)), "originals")
+    table = originals.withColumn("attempt", F.lit(0))
     while True:
-        table = materialize(table.withColumn("surrogate", surrogate(F.col("original"), F.col("kind"), key, F.col("attempt"))), "surrogates")
+        table = materialize(table.withColumn("surrogate", made(F.col("attempt"))), "surrogates")
         same = table.groupBy(F.lower("surrogate").alias("clash")).agg(F.min(F.lower("original")).alias("first"), F.max(F.lower("original")).alias("last")).where("first != last")
-        taken = table.select(F.lower("original").alias("clash")).distinct().withColumn("first", F.lit(None).cast("string"))
-        clashes = materialize(same.select("clash", "first").unionByName(taken.join(table.select(F.lower("surrogate").alias("clash")).distinct(), "clash", "left_semi")).groupBy("clash").agg(F.min(F.struct("first")).alias("f")).select("clash", "f.first"), "surrogate-clashes")
+        used = taken.select("clash").distinct().withColumn("first", F.lit(None).cast("string"))
+        clashes = materialize(same.select("clash", "first").unionByName(used.join(table.select(F.lower("surrogate").alias("clash")).distinct(), "clash", "left_semi")).groupBy("clash").agg(F.min(F.struct("first")).alias("f")).select("clash", "f.first"), "surrogate-clashes")
         if clashes.isEmpty():
             return table.drop("attempt")
         again = F.col("clash").isNotNull() & ~F.lower("original").eqNullSafe(F.col("first"))
-        table = table.join(clashes, F.lower("surrogate") == F.col("clash"), "left").select("original", "mentions", "kind", (F.col("attempt") + again.cast("int")).alias("attempt"))
+        table = table.join(clashes, F.lower("surrogate") == F.col("clash"), "left").select(*originals.columns, (F.col("attempt") + again.cast("int")).alias("attempt"))
+
+
+def with_new_names(names: DataFrame, key: str) -> DataFrame:
+    """Titled names (original, mentions, kind) as a written table with their `surrogate`: the same title with new names.
+
+    Each first name or surname has one surrogate of its own under all titles, so a surname alone gets the same one as in
+    a full name, and no two surnames share one.
+    """
+    title = F.regexp_extract("original", KEPT_START, 0)
+    rest = F.substring(F.col("original"), F.length(title) + 1, F.length("original"))
+    found = materialize(names.select("*", title.alias("title"), F.regexp_extract(rest, "[ -]", 0).alias("between"), F.posexplode(F.split(F.lower(rest), "[ -]")).alias("n", "part")), "name-parts")
+    parts = found.groupBy(F.col("part").alias("original")).agg(F.count("*").alias("names"))
+    # A surrogate may get an ending, so it must also differ from what a name is without one.
+    endings = "|".join(e for pair in ENDINGS.values() for e in pair)
+    taken = found.select(F.explode(F.array("part", F.regexp_replace("part", f"(?:{endings})$", ""))).alias("clash"))
+    stems = without_clashes(parts, taken, lambda attempt: _stem(F.col("original"), key, attempt)).select(F.col("original").alias("part"), "names", F.col("surrogate").alias("stem"))
+
+    bare = F.regexp_replace("title", r"[. ]", "")
+    gender = F.when(bare.isin(*FEMALE), 1).when(bare.isin(*MALE), 0)
+    latin, cyrillic = (F.get(F.array(*map(F.lit, ENDINGS[script])), gender) for script in ("latin", "cyrillic"))
+    ending = F.coalesce(F.when(F.col("part").rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(latin), F.lit(""))
+    new = F.array_sort(F.collect_list(F.struct("n", F.initcap(F.concat("stem", ending)).alias("name"))))["name"]
+    built = lookup(found, stems, "part", "names", found.count()).groupBy("original", "mentions", "kind", "title", "between").agg(new.alias("new"))
+    return materialize(built.select("original", "mentions", "kind", F.concat("title", F.element_at("new", 1), F.when(F.size("new") > 1, F.concat("between", F.element_at("new", 2))).otherwise("")).alias("surrogate")), "new-names")
+
+
+def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
+    """A written table (original, mentions, kind, surrogate) with a surrogate of its own for each original."""
+    originals = materialize(mentions.groupBy("original").agg(F.count("*").alias("mentions")).withColumn("kind", kind_of(F.col("original"))), "originals")
+    is_name = F.col("kind").eqNullSafe("name")
+    others = originals.where(~is_name)
+    table = without_clashes(others, others.select(F.lower("original").alias("clash")), lambda attempt: surrogate(F.col("original"), F.col("kind"), key, attempt))
+    return table.unionByName(with_new_names(originals.where(is_name), key))
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:

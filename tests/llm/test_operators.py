@@ -198,6 +198,17 @@ def test_credentials_without_letters_get_surrogates(spark):
     assert found[0].startswith("password=") and found[1].startswith("token: ") and all(t.endswith(" x") for t in found.values())
 
 
+def test_surnames_have_one_surrogate_each_under_all_titles(spark):
+    # Made-up people, so many that some surnames begin with the same surrogate.
+    surnames = [(a + b).capitalize() for a in WORDS[:50] for b in WORDS[:50]]
+    texts = [f"{('Dr', 'Prof')[i % 2]} {name} met Dr John {name} and Mr Ann-{name}" for i, name in enumerate(surnames)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r.text.replace("-", " ").split() for r in surrogates.replace_personal_data(docs, "secret").collect()]
+    # Dr A met Dr John A and Mr Ann A
+    assert len({w[1] for w in found}) == len(surnames) and len({w[4] for w in found}) == 1
+    assert all(w[5] == w[1] and w[9] == w[1] + "us" for w in found)
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
