@@ -54,12 +54,30 @@ def longest_stretch(least_share: float) -> Column:
     return F.coalesce(counts(F.size("same"), F.col("passage_words")), F.array_max(parts))
 
 
+def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Rows (doc_id, item_id, best) for items too short for a seed that a document holds whole. None without such items."""
+    tokens = F.array_remove(words(F.col("text")), "")
+    items = benchmark.select("item_id", tokens.alias("tokens")).where(F.size("tokens").between(1, SPAN - 1))
+    items = materialize(items.select("item_id", F.size("tokens").alias("n"), F.array_join("tokens", " ").alias("phrase")), "short-items")
+    lengths = [r.n for r in items.select("n").distinct().collect()]
+    if not lengths:
+        return None
+
+    def phrases(n: int) -> Column:
+        places = F.slice(F.sequence(F.lit(1), F.size("tokens") + 1), F.lit(1), F.greatest(F.size("tokens") - n + 1, F.lit(0)))
+        return F.transform(places, lambda i: F.array_join(F.slice("tokens", i, n), " "))
+
+    held = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", F.explode(F.array_distinct(F.concat(*map(phrases, lengths)))).alias("phrase"))
+    found = held.join(F.broadcast(items) if items.count() <= BROADCAST_SEEDS else items, "phrase")
+    return found.select("doc_id", "item_id", F.struct(F.col("n").alias("equal_words"), F.col("n").alias("passage_words")).alias("best"))
+
+
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS, least_share: float = LEAST_SHARE) -> DataFrame:
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that share a passage.
 
     Returns one row per pair: doc_id, item_id, equal_words and passage_words of the longest shared passage. Null texts
-    count as empty; items and documents of fewer than eight words share nothing; rows that repeat a doc_id or item_id
-    are reported once.
+    count as empty; items of fewer than eight words are found where a document holds all of them in a row; rows that
+    repeat a doc_id or item_id are reported once.
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     known = materialize(seed_rows(benchmark, "item_id"), "benchmark-seeds")
@@ -84,7 +102,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
                      F.slice("item_words", begin + 1, length).alias("a"), F.slice(words(F.col("text")), begin + F.col("shift") + 1, length).alias("b")))
     same = F.array_compact(F.transform("a", lambda word, i: F.when(word == F.get("b", i), i)))
     compared = lined.select("doc_id", "item_id", "passage_words", F.least(F.lit(least_words), F.ceil(F.col("item_size") / 2)).alias("enough"), same.alias("same"))
-    best = compared.select("doc_id", "item_id", longest_stretch(least_share).alias("best")).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
+    best = compared.select("doc_id", "item_id", longest_stretch(least_share).alias("best"))
+    short = short_items(docs, benchmark)
+    best = (best if short is None else best.unionByName(short)).groupBy("doc_id", "item_id").agg(F.max("best").alias("best"))
     return best.where("best IS NOT NULL").select("doc_id", "item_id", "best.*")
 
 
