@@ -34,12 +34,13 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 # space before it, don't depend on what surrounds it. Runs are found by a cheap pattern and kept with their ids.
 RUN_PATTERN = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]"
 
-# Longer runs are encoded each time they occur, and at most KNOWN_RUNS are kept, so that the size of what is kept is bounded.
-KEPT_CHARS = 64
-KNOWN_RUNS = 1 << 19
+# Longer runs are encoded each time they occur, and at most KNOWN_RUNS are kept, so that what a worker keeps takes some
+# 50 MB, and about 100 MB at worst.
+KEPT_CHARS = 32
+KNOWN_RUNS = 1 << 18
 
-# Texts are encoded together up to this many characters.
-SLICE_CHARS = 1 << 22
+# Texts are encoded, and sent on, together up to this many characters.
+SLICE_CHARS = 1 << 20
 
 
 class RankQueue:
@@ -230,21 +231,23 @@ def encode_documents(docs: DataFrame, rank_file: str, with_ids: bool = False) ->
         gc.set_threshold(500_000)  # encoding makes many lists and no cycles
         bpe = ByteBPE.from_file(SparkFiles.get(name))
         decimal = {i: str(i) for i in bpe.token}
+        names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", "ids"][:4 + with_ids]
         for batch in batches:
-            counts, ids_hash, text_hash, all_ids = [], [], [], []
-            for packed in (ids for part in slices(batch.column(1)) for ids in bpe.encode(part)):
-                ids = packed.tolist()
-                counts.append(len(ids))
-                ids_hash.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
-                text_hash.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+            start = 0
+            for part in slices(batch.column(1)):
+                counts, ids_hash, text_hash, all_ids = [], [], [], []
+                for packed in bpe.encode(part):
+                    ids = packed.tolist()
+                    counts.append(len(ids))
+                    ids_hash.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
+                    text_hash.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+                    if with_ids:
+                        all_ids.append(packed.astype(np.int32))
+                columns = [batch.column(0).slice(start, len(part)), pa.array(counts, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())]
                 if with_ids:
-                    all_ids.append(packed.astype(np.int32))
-            columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(ids_hash, pa.string()), pa.array(text_hash, pa.string())]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if with_ids:
-                columns.append(pa.array(all_ids, pa.list_(pa.int32())))
-                names.append("ids")
-            yield pa.RecordBatch.from_arrays(columns, names)
+                    columns.append(pa.array(all_ids, pa.list_(pa.int32())))
+                yield pa.RecordBatch.from_arrays(columns, names)
+                start += len(part)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string" + ", ids array<int>" * with_ids
