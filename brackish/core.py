@@ -57,9 +57,9 @@ def shared_dir(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir (or brackish.output.dir) to a shared folder")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table under the shared folder."""
-    return f"{shared_dir(spark)}/brackish/tables/{name}"
+def table_path(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Stable location, under the shared folder, of the output table `name` made from the tables in `data_dir`."""
+    return f"{shared_dir(spark)}/brackish/tables/{uuid.uuid5(uuid.NAMESPACE_URL, data_dir.rstrip('/')).hex}/{name}"
 
 
 def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -77,10 +77,10 @@ def materialize(df: DataFrame, name: str, partition_by: list[str] | None = None)
     return spark.read.parquet(path)
 
 
-def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
-    """Writes `df` as the named output table, replacing any previous version, and returns its path."""
+def write_table(df: DataFrame, name: str, data_dir: str, partition_by: list[str] | None = None, fmt: str = "parquet") -> str:
+    """Writes `df` as the output table `name` of `data_dir`, replacing its previous version, and returns its path."""
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = table_path(spark, name, data_dir)
     writer = df.write.mode("overwrite").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -123,6 +123,13 @@ def read_versioned(spark: SparkSession, root: str) -> DataFrame | None:
     return None if v is None else spark.read.parquet(f"{root}/v={v}")
 
 
+def replace_versioned(df: DataFrame, root: str) -> DataFrame:
+    """Writes `df` as the newest version of the table at `root` and returns it as stored. Readers see the old version until the new one is whole."""
+    spark, latest = df.sparkSession, latest_version(df.sparkSession, root)
+    df.write.mode("overwrite").parquet(f"{root}/v={0 if latest is None else latest + 1}")
+    return read_versioned(spark, root)
+
+
 def upsert(new_rows: DataFrame, root: str, keys: list[str], winner: list[str], last: bool = True,
            partition_by: list[str] | None = None) -> DataFrame:
     """Merges `new_rows` into the versioned table at `root` and returns the merged table.

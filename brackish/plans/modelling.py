@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.core import materialize
+from brackish.core import materialize, read_versioned, replace_versioned, table_path
+from brackish.functions.timefn import add_minutes
 from brackish.operators.features import feature_table, lag_name, target_name
+from brackish.operators.grid import step_table
 from brackish.operators.gram import centred_gram, ols_coefficients, vif_prune, vif_scores
 from brackish.operators.sequence import POS, number_rows, series_length
-from brackish.plans.probes import clean_series, probe_lines, segments_of
+from brackish.plans.probes import clean_series, probe_lines, readings, segment_series, segments_of
 
 SEG_KEYS = ["probe_id", "segment_id"]
 HORIZONS = 6
@@ -51,10 +53,10 @@ def model_rows(seg: DataFrame, horizons: int = HORIZONS) -> DataFrame:
     return split_by_ratio_flags(complete)
 
 
-def split_by_ratio_flags(rows: DataFrame, ratio: float = TRAIN_RATIO) -> DataFrame:
+def split_by_ratio_flags(rows: DataFrame, ratio: float = TRAIN_RATIO, key: str = "probe_id") -> DataFrame:
     """Adds `in_train` (position <= cut) and `in_test` (position >= cut), cut = floor(ratio * n) of
     each probe's rows in time order, across its segments: the cut row belongs to both."""
-    numbered = series_length(number_rows(rows, ["probe_id"], "ts"), ["probe_id"], "_n")
+    numbered = series_length(number_rows(rows, [key], "ts"), [key], "_n")
     cut = F.floor(F.col("_n") * F.lit(ratio))
     return numbered.withColumns({"in_train": F.col(POS) <= cut, "in_test": F.col(POS) >= cut}).drop(
         POS, "_chunk", "_n")
@@ -203,15 +205,20 @@ def linear_coefficients(m: DataFrame, features: Sequence[str] = FEATURES, target
     return ols_coefficients(gram, ["probe_id"], list(features), list(targets), min_rows=min_rows)
 
 
-def linear(m: DataFrame) -> DataFrame:
+def with_linear_models(m: DataFrame, rows: DataFrame) -> tuple[DataFrame, list]:
+    """`rows` joined with the models fitted on `m`, and the forecast of each horizon as a column expression."""
     coefs = linear_coefficients(m)
     wide = coefs.groupBy("probe_id").agg(*[
         F.first(F.when(F.col("target") == t, F.struct("intercept", "coef")), ignorenulls=True).alias(f"_c{h}")
         for h, t in enumerate(TARGETS, start=1)])
-    d = _by_split(m).join(wide, "probe_id", "inner")
+    d = rows.join(wide, "probe_id", "inner")
     yhat = [F.col(f"_c{h}.intercept") + sum(F.col(f"_c{h}.coef")[i] * q(c) for i, c in enumerate(FEATURES))
             for h in range(1, HORIZONS + 1)]
-    return _per_horizon(d, yhat)
+    return d, yhat
+
+
+def linear(m: DataFrame) -> DataFrame:
+    return _per_horizon(*with_linear_models(m, _by_split(m)))
 
 
 def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,6 +226,46 @@ def linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear(model_table(spark, data_dir))
 
 
+def archived_forecasts(m: DataFrame) -> DataFrame:
+    """One row per origin with its linear forecasts, actual values and target times as arrays by horizon, and their RMSE."""
+    rows, yhat = with_linear_models(m, m)
+    error = F.aggregate(F.zip_with("yhat", "y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, v: a + v)
+    return rows.select("probe_id", F.col("ts").alias("origin_ts"), "in_train", "in_test",
+                       F.array(*[F.col(target_ts_name(h)) for h in range(1, HORIZONS + 1)]).alias("target_ts"), F.array(*yhat).alias("yhat"),
+                       F.array(*[q(t) for t in TARGETS]).alias("y")).withColumn("rmse", F.sqrt(error / HORIZONS))
+
+
+def forecast_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits the forecasts of all origins once, stores them in this input's archive and returns the archive as stored."""
+    return replace_versioned(archived_forecasts(model_table(spark, data_dir)), table_path(spark, "forecast_archive", data_dir))
+
+
+def replay_forecasts(spark: SparkSession, data_dir: str, origin_from: str, origin_to: str) -> DataFrame:
+    """The archived forecasts from origins in a span of time, both ends included, without fitting anything."""
+    archive = read_versioned(spark, table_path(spark, "forecast_archive", data_dir))
+    if archive is None:
+        raise ValueError("no forecasts are archived for this input; run forecast_archive first")
+    return archive.where(F.col("origin_ts").between(F.lit(origin_from).cast("timestamp_ntz"), F.lit(origin_to).cast("timestamp_ntz")))
+
+
+def latest_forecasts(lines: DataFrame) -> DataFrame:
+    """Each probe's linear forecasts beyond its latest complete row: `probe_id, origin_ts, horizon, target_ts, yhat`.
+
+    The origin needs its conductivity and 6 lags within its segment, no later readings. Target times follow at the
+    probe's sampling step. Probes with too few train rows for a model are absent.
+    """
+    seg = segment_series(clean_series(lines))
+    coefs = linear_coefficients(materialize(model_rows(seg), "model_rows"))
+    feats = feature_table(seg, SEG_KEYS, lags={"conductivity": list(range(1, 7))}).dropna("any", subset=FEATURES)
+    latest = feats.groupBy("probe_id").agg(F.max(F.struct("ts", F.array(*[q(c) for c in FEATURES]).alias("x"))).alias("at"))
+    steps = step_table(readings(lines), ["probe_id"], "ts").select("probe_id", "step_minutes")
+    horizon = F.regexp_extract("target", r"\(t\+([0-9]+)\)", 1).cast("int")
+    yhat = F.aggregate(F.zip_with("coef", "at.x", lambda b, x: b * x), F.col("intercept"), lambda a, v: a + v)
+    return coefs.join(latest, "probe_id").join(steps, "probe_id").select(
+        "probe_id", F.col("at.ts").alias("origin_ts"), horizon.alias("horizon"),
+        add_minutes(F.col("at.ts"), (horizon * F.col("step_minutes")).cast("int")).alias("target_ts"), yhat.alias("yhat"))
+
+
 def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persistence and linear forecasts together, with a `model` column, written once."""
     m = model_table(spark, data_dir)

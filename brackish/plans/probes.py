@@ -76,7 +76,7 @@ def clean_probe_series(spark: SparkSession, data_dir: str) -> DataFrame:
     Writes the clean series table partitioned by probe and returns it.
     """
     clean = clean_series(probe_lines(spark, data_dir))
-    path = write_table(clean, "clean_probe_series", partition_by=["probe_id"])
+    path = write_table(clean, "clean_probe_series", data_dir, partition_by=["probe_id"])
     back = spark.read.parquet(path)
     return back.select(F.col("probe_id").cast("bigint").alias("probe_id"),
                        *[c for c in CLEAN_COLUMNS if c != "probe_id"])
@@ -134,7 +134,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def probe_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of probe export lines that cannot become readings; writes the quarantine table."""
     out = rejected_lines(probe_lines(spark, data_dir))
-    path = write_table(out, "probe_rejected_lines")
+    path = write_table(out, "probe_rejected_lines", data_dir)
     return spark.read.parquet(path)
 
 
@@ -182,7 +182,7 @@ def segment_series(clean: DataFrame, limit: int = GAP_FILL_LIMIT) -> DataFrame:
 def segment_probe_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free segments of every probe; writes them partitioned by probe and segment."""
     seg = segment_series(clean_series(probe_lines(spark, data_dir)))
-    path = write_table(seg.select(*SEGMENT_COLUMNS), "segment_probe_series",
+    path = write_table(seg.select(*SEGMENT_COLUMNS), "segment_probe_series", data_dir,
                        partition_by=["probe_id", "segment_id"])
     back = spark.read.parquet(path)
     return back.select(F.col("probe_id").cast("bigint").alias("probe_id"),

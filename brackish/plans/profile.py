@@ -9,10 +9,11 @@ row count.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +50,11 @@ def channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conductivity deciles per probe and calendar month, pooled over years."""
-    clean = _clean(spark, data_dir).where(F.col("conductivity").isNotNull())
+    return deciles_by_month(_clean(spark, data_dir))
+
+
+def deciles_by_month(series: DataFrame) -> DataFrame:
+    clean = series.where(F.col("conductivity").isNotNull())
     g = clean.groupBy("probe_id", F.month("ts").alias("month")).agg(
         F.count(F.lit(1)).alias("n"), F.percentile("conductivity", F.array(*[F.lit(p) for p in DECILES])).alias("_q"))
     label = month_label(F.make_date(F.lit(2000), F.col("month"), F.lit(1)))
@@ -283,11 +288,11 @@ def daily_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("x") * F.col("x")).alias("abs_energy"),
         F.sum(F.abs("_dx")).alias("absolute_sum_of_changes"), F.avg(F.abs("_dx")).alias("mean_abs_change"),
         F.avg("_dx").alias("mean_change"),
-        F.min_by("_i", "x").alias("_imin"), F.max_by("_i", "x").alias("_imax"),
+        F.min(F.struct("x", "_i"))["_i"].alias("_imin"), (-F.max(F.struct("x", (-F.col("_i")).alias("_ni")))["_ni"]).alias("_imax"),
         F.max(F.struct(F.col("x"), F.col("_i"))).alias("_lastmax"),
         F.min(F.struct(F.col("x"), (-F.col("_i")).alias("_ni"))).alias("_lastmin"),
         F.covar_pop("_i", "x").alias("_cov"), F.var_pop("_i").alias("_vi"), F.avg("_i").alias("_mi"),
-        F.corr("x", "_prev").alias("lag1_correlation"))
+        F.covar_pop("x", "_prev").alias("_lag1"), (F.stddev_pop(F.when(F.col("_prev").isNotNull(), F.col("x"))) * F.stddev_pop("_prev")).alias("_spread"))
     n = F.col("length").cast("double")
     # Spark's skewness and kurtosis are the biased moment ratios; the catalogue reports the
     # adjusted Fisher-Pearson estimators.
@@ -307,5 +312,65 @@ def daily_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_imin") / n).alias("first_location_of_minimum"), (F.col("_imax") / n).alias("first_location_of_maximum"),
         (F.col("_lastmax._i") / n).alias("last_location_of_maximum"),
         (-F.col("_lastmin._ni") / n).alias("last_location_of_minimum"),
-        "lag1_correlation", slope.alias("linear_trend_slope"),
+        F.try_divide("_lag1", "_spread").alias("lag1_correlation"), slope.alias("linear_trend_slope"),
         (F.col("mean") - slope * F.col("_mi")).alias("linear_trend_intercept"))
+
+
+PEAK_SUPPORTS = (1, 3, 5, 10, 50)
+ENTROPY_BINS = 10
+NEAR = 1e-9
+
+
+def longest_run(flags: np.ndarray) -> int:
+    """Length of the longest run of true values."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return int((edges[1::2] - edges[::2]).max(initial=0))
+
+
+def count_peaks(x: np.ndarray, support: int) -> int:
+    """Values greater than each of the `support` values before and after them."""
+    if len(x) <= 2 * support:
+        return 0
+    around = np.lib.stride_tricks.sliding_window_view(x, 2 * support + 1)
+    others = np.delete(around, support, axis=1)
+    return int((around[:, support] > others.max(axis=1)).sum())
+
+
+def binned_entropy(x: np.ndarray, bins: int = ENTROPY_BINS) -> float:
+    """Entropy of the values' shares in equally wide bins; a value on an inner edge belongs to the upper bin."""
+    low, high = x.min(), x.max()
+    if high == low:
+        return 0.0
+    edges = low + (high - low) / bins * np.arange(1, bins)
+    shares = np.bincount(np.searchsorted(edges - NEAR, x, "right")) / len(x)
+    shares = shares[shares > 0]
+    return float(-(shares * np.log(shares)).sum())
+
+
+def day_shapes(series: DataFrame) -> DataFrame:
+    """Crossings of the mean, peaks, longest runs and entropy of every probe's days, from rows of probe_id, ts and conductivity.
+
+    Nulls are skipped. Values within 1e-9 of the day's mean equal it. A day has at most a value per minute, so each is one array.
+    """
+    names = ["n", "mean_crossings", *[f"peaks_{k}" for k in PEAK_SUPPORTS], "longest_above", "longest_below", "binned_entropy"]
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for values in batch.column(2):
+                x = values.values.to_numpy()
+                mean = x.mean()
+                above, below = x > mean + NEAR, x < mean - NEAR
+                out.append([len(x), int((above[1:] != above[:-1]).sum()), *[count_peaks(x, k) for k in PEAK_SUPPORTS], longest_run(above), longest_run(below), binned_entropy(x)])
+            columns = [pa.array([row[i] for row in out], pa.float64() if i == len(names) - 1 else pa.int64()) for i in range(len(names))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], ["probe_id", "date", *names])
+
+    days = (series.where(F.col("conductivity").isNotNull()).groupBy("probe_id", F.to_date("ts").alias("date"))
+            .agg(F.sort_array(F.collect_list(F.struct("ts", "conductivity"))).alias("found")))
+    schema = "probe_id long, date date, " + ", ".join(f"{n} long" for n in names[:-1]) + ", binned_entropy double"
+    return days.select("probe_id", "date", F.col("found.conductivity").alias("x")).mapInArrow(describe, schema)
+
+
+def daily_shape_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shape of each probe's day: crossings of the mean, peaks, longest runs and entropy."""
+    return day_shapes(_clean(spark, data_dir))

@@ -6,7 +6,6 @@ derive reports, resampled grids and encodings from those series.
 
 from __future__ import annotations
 
-import uuid
 import math
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +29,19 @@ CANAL_FILL_LIMIT = 9
 
 # ---------------------------------------------------------------- canal stations
 
-def canal_series(lines: DataFrame, fill_limit: int = CANAL_FILL_LIMIT) -> DataFrame:
+def canal_series(lines: DataFrame, fill_limit: int = CANAL_FILL_LIMIT, valid: tuple[float, float] | None = None) -> DataFrame:
     """Canal stations' conductivity and level on their 10-minute grid, short gaps filled.
 
     Gridding follows the probe rule (only a station whose step GCD is 10 minutes gets empty rows at
     missing marks); NULL runs of at most `fill_limit` rows between two valid values are filled
-    linearly by position, longer runs and the series ends stay NULL.
+    linearly by position, longer runs and the series ends stay NULL. With `valid`, conductivity below its
+    first or from its second value on is NULL before that.
     """
     keys = ["station_code"]
-    numbered = materialize(number_rows(canal_first_readings(lines), keys, "ts"), "canal-readings")
+    first = canal_first_readings(lines)
+    if valid:
+        first = first.withColumn("conductivity", F.when((F.col("conductivity") >= valid[0]) & (F.col("conductivity") < valid[1]), F.col("conductivity")))
+    numbered = materialize(number_rows(first, keys, "ts"), "canal-readings")
     steps = step_table(numbered, keys, "ts")
     gridded = materialize(regularize_grid(numbered, keys, "ts", step_minutes=GRID_STEP_MINUTES, steps=steps), "canal-grid")
     filled = interpolate_by_row(gridded, keys, ["conductivity", "level"], limit=fill_limit, fill_tail=False)
@@ -84,7 +87,7 @@ def river_discharge(lines: DataFrame) -> DataFrame:
 def load_river_discharge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged river discharge, upserted into the shared discharge table, which it returns."""
     merged = river_discharge(read_table(spark, data_dir, "discharge_lines"))
-    stored = upsert(merged, table_path(spark, f"river_discharge-{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}"), ["location_code", "ts"], ["source_file"])
+    stored = upsert(merged, table_path(spark, "river_discharge", data_dir), ["location_code", "ts"], ["source_file"])
     return stored.select("location_code", "ts", "discharge", "source_file")
 
 
@@ -199,13 +202,18 @@ def level_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_gaps(level_readings(read_table(spark, data_dir, "level_readings")))
 
 
-def interpolate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing level filled linearly by row position; leading gaps stay, the end carries."""
+def interpolated_levels(table: DataFrame) -> DataFrame:
+    """Level gauges on 10-minute marks, missing levels filled linearly by row position."""
     keys = ["group_code"]
-    levels = number_rows(level_readings(read_table(spark, data_dir, "level_readings")), keys, "ts")
+    levels = number_rows(level_readings(table), keys, "ts")
     return interpolate_by_row(levels, keys, LEVEL_GAUGES).select("group_code", "ts", *LEVEL_GAUGES)
 
 
+def interpolate_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every missing level filled linearly by row position; leading gaps stay, the end carries."""
+    return interpolated_levels(read_table(spark, data_dir, "level_readings"))
+
+
 def resample_levels_timeweighted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Irregular level readings sampled every 10 minutes by time-weighted linear interpolation."""
     raw = level_readings(read_table(spark, data_dir, "level_readings"), ALL_LEVEL_GAUGES, on_grid=False)
