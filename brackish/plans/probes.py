@@ -11,11 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brackish.core import materialize, read_table, write_table
+from brackish.core import chunk_rows, materialize, read_table, write_table
 from brackish.functions.parsing import month_label
+from brackish.functions.timefn import add_minutes, array_gcd
 from brackish.operators.clean import keep_first, mask_flatline_expr, mask_repeats_expr
 from brackish.operators.gaps import gap_report, repair_and_segment
-from brackish.operators.grid import regularize_grid, step_table
+from brackish.operators.grid import step_table
 from brackish.operators.sequence import CHUNK, POS, number_rows, series_length, windowed
 from brackish.sources.probes import flag_footer, parse_probe_lines, range_masked
 
@@ -27,7 +28,8 @@ GAP_FILL_LIMIT = 12
 
 
 def probe_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "probe_lines")
+    """The export lines, dealt by file: footers are found per file, and parsing is spread over all tasks, however the table is stored."""
+    return read_table(spark, data_dir, "probe_lines").repartition("source_file")
 
 
 def classified_lines(lines: DataFrame) -> DataFrame:
@@ -48,26 +50,32 @@ def readings(lines: DataFrame) -> DataFrame:
 def clean_series(lines: DataFrame, step_minutes: int = GRID_STEP_MINUTES) -> DataFrame:
     """The clean, gridded series with internal audit columns (`_repeat`, `_added`, `_pos`, `_chunk`).
 
-    Materialized, so jobs that build on it read it once.
+    One window pass masks repeats and finds each reading's neighbours in time. When all of a probe's steps are multiples
+    of the grid's, each reading then adds the empty rows up to the next one by itself. Materialized, so jobs that build
+    on it read it once.
     """
-    numbered = readings(lines)
-
     def build(w):
-        masked = mask_repeats_expr("conductivity", w)
-        return [masked.alias("_masked")]
-
-    masked = windowed(numbered, KEYS, build, before=1)
-    masked = masked.withColumns({
-        "_repeat": F.col("conductivity").isNotNull() & F.col("_masked").isNull(),
-        "conductivity": F.col("_masked"),
-    }).drop("_masked")
-    masked = masked.select("probe_id", "ts", POS, CHUNK, "station_code", "temperature", "conductivity",
-                           "conductivity_raw", "_repeat")
-    steps = step_table(masked, KEYS, "ts")
-    gridded = regularize_grid(masked, KEYS, "ts", step_minutes=step_minutes, steps=steps,
-                              carry=["station_code"])
-    out = gridded.withColumn("month", month_label(F.col("ts")))
-    return materialize(out, "clean_series")
+        return [mask_repeats_expr("conductivity", w).alias("_masked"),
+                F.timestamp_diff("MINUTE", F.lag("ts", 1).over(w), F.col("ts")).alias("_before"),
+                F.timestamp_diff("MINUTE", F.col("ts"), F.lead("ts", 1).over(w)).alias("_after")]
+
+    rows = materialize(windowed(readings(lines), KEYS, build, before=1, after=1), "masked-readings")
+    # One row per probe. A sampled series has few distinct steps, whatever its length.
+    grid = rows.groupBy(*KEYS).agg(F.min("ts").alias("_first"), F.min("station_code").alias("_station"),
+                                   array_gcd(F.collect_set(F.when(F.col("_before") > 0, F.col("_before")))).alias("_step"))
+    gridded = F.coalesce(F.col("_step") == step_minutes, F.lit(False))
+    to_next = F.when(gridded, F.floor(F.col("_after") / step_minutes) - 1)
+    spread = rows.join(grid, KEYS).withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.greatest(F.coalesce(to_next, F.lit(0)), F.lit(0)).cast("long"))))
+    own = F.col("_k") == 0
+    ts = add_minutes(F.col("ts"), (F.col("_k") * step_minutes).cast("int"))
+    pos = F.when(gridded, F.floor(F.timestamp_diff("MINUTE", F.col("_first"), F.col("ts")) / step_minutes) + F.col("_k")).otherwise(F.col(POS)).cast("long")
+    out = spread.select(
+        *KEYS, ts.alias("ts"), pos.alias(POS), F.when(own, F.col("station_code")).otherwise(F.col("_station")).alias("station_code"),
+        *[F.when(own, c).alias(name) for c, name in ((F.col("temperature"), "temperature"), (F.col("_masked"), "conductivity"), (F.col("conductivity_raw"), "conductivity_raw"),
+                                                     (F.col("conductivity").isNotNull() & F.col("_masked").isNull(), "_repeat"))],
+        (~own).alias("_added"))
+    chunk = F.floor(F.col(POS) / chunk_rows(lines.sparkSession)).cast("long")
+    return materialize(out.withColumns({CHUNK: chunk, "month": month_label(F.col("ts"))}), "clean_series")
 
 
 def clean_probe_series(spark: SparkSession, data_dir: str) -> DataFrame:
