@@ -20,6 +20,9 @@ SPAN = 8
 LEAST_WORDS = 13
 LEAST_SHARE = 0.7
 
+# A shorter item, in UTF-8 bytes of its words, may stand in any text, as "yes" does, so it must be a document's whole text.
+LEAST_BYTES = 16
+
 # Seeds of the benchmark are broadcast up to this number (16 to 40 bytes each).
 BROADCAST_SEEDS = 2_000_000
 
@@ -55,7 +58,7 @@ def longest_stretch(least_share: float) -> Column:
 
 
 def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
-    """Rows (doc_id, item_id, best) for items too short for a seed that a document holds whole. None without such items."""
+    """Rows (doc_id, item_id, best) for items too short for a seed that a document holds whole, or, below LEAST_BYTES, is. None without such items."""
     tokens = F.array_remove(words(F.col("text")), "")
     items = benchmark.select("item_id", tokens.alias("tokens")).where(F.size("tokens").between(1, SPAN - 1))
     items = materialize(items.select("item_id", F.size("tokens").alias("n"), F.array_join("tokens", " ").alias("phrase")), "short-items")
@@ -65,7 +68,8 @@ def short_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
 
     def phrases(n: int) -> Column:
         places = F.slice(F.sequence(F.lit(1), F.size("tokens") + 1), F.lit(1), F.greatest(F.size("tokens") - n + 1, F.lit(0)))
-        return F.transform(places, lambda i: F.array_join(F.slice("tokens", i, n), " "))
+        found = F.transform(places, lambda i: F.array_join(F.slice("tokens", i, n), " "))
+        return F.filter(found, lambda phrase: (F.octet_length(phrase) >= LEAST_BYTES) | (F.size("tokens") == n))
 
     held = docs.select("doc_id", tokens.alias("tokens")).select("doc_id", F.explode(F.array_distinct(F.concat(*map(phrases, lengths)))).alias("phrase"))
     found = held.join(F.broadcast(items) if items.count() <= BROADCAST_SEEDS else items, "phrase")
@@ -76,8 +80,9 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAS
     """Pairs of documents (doc_id, text) and benchmark items (item_id, text) that share a passage.
 
     Returns one row per pair: doc_id, item_id, equal_words and passage_words of the longest shared passage. Null texts
-    count as empty; items of fewer than eight words are found where a document holds all of them in a row; rows that
-    repeat a doc_id or item_id are reported once.
+    count as empty; items of fewer than eight words are found where a document holds all of them in a row, very short
+    ones only where they are the whole text; rows that repeat a doc_id or item_id are reported once. Long texts are
+    compared whole.
     """
     docs, benchmark = docs.select("doc_id", "text"), benchmark.select("item_id", "text")
     known = materialize(seed_rows(benchmark, "item_id"), "benchmark-seeds")

@@ -153,10 +153,10 @@ def test_benchmark_passages_are_found_around_rewritten_stretches(spark):
 
 
 def test_short_benchmark_items_are_found_whole(spark):
-    texts = [(1, "They asked: what is the capital of Kalo? Nobody knew."), (2, "what is the capital of Mira"), (3, "前文。这是一个问题。后文"), (4, "Kalo"), (5, None)]
+    texts = [(1, "They asked: what is the capital of Kalo? Nobody knew."), (2, "what is the capital of Mira"), (3, "前文。这是一个问题。后文"), (4, "Kalo"), (5, None), (6, "Oh yes, they said."), (9, " yes!")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
-    benchmark = spark.createDataFrame([(7, "What is the capital of Kalo?"), (8, "这是一个问题。"), (9, None), (10, "?")], "item_id long, text string")
-    assert sorted(map(tuple, decontaminate.find_overlaps(docs, benchmark).collect())) == [(1, 7, 6, 6), (3, 8, 1, 1)]
+    benchmark = spark.createDataFrame([(7, "What is the capital of Kalo?"), (8, "这是一个问题。"), (9, None), (10, "?"), (11, "Yes.")], "item_id long, text string")
+    assert sorted(map(tuple, decontaminate.find_overlaps(docs, benchmark).collect())) == [(1, 7, 6, 6), (3, 8, 1, 1), (9, 11, 1, 1)]
 
 
 def test_archive_keeps_equal_pages_once_and_splits_long_ones(spark):
