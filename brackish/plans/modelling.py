@@ -205,13 +205,13 @@ def linear_coefficients(m: DataFrame, features: Sequence[str] = FEATURES, target
     return ols_coefficients(gram, ["probe_id"], list(features), list(targets), min_rows=min_rows)
 
 
-def with_linear_models(m: DataFrame, rows: DataFrame) -> tuple[DataFrame, list]:
+def with_linear_models(m: DataFrame, rows: DataFrame, how: str = "inner") -> tuple[DataFrame, list]:
     """`rows` joined with the models fitted on `m`, and the forecast of each horizon as a column expression."""
     coefs = linear_coefficients(m)
     wide = coefs.groupBy("probe_id").agg(*[
         F.first(F.when(F.col("target") == t, F.struct("intercept", "coef")), ignorenulls=True).alias(f"_c{h}")
         for h, t in enumerate(TARGETS, start=1)])
-    d = rows.join(wide, "probe_id", "inner")
+    d = rows.join(wide, "probe_id", how)
     yhat = [F.col(f"_c{h}.intercept") + sum(F.col(f"_c{h}.coef")[i] * q(c) for i, c in enumerate(FEATURES))
             for h in range(1, HORIZONS + 1)]
     return d, yhat
@@ -266,37 +266,35 @@ def latest_forecasts(lines: DataFrame) -> DataFrame:
         add_minutes(F.col("at.ts"), (horizon * F.col("step_minutes")).cast("int")).alias("target_ts"), yhat.alias("yhat"))
 
 
-def forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Persistence and linear forecasts together, with a `model` column, written once."""
-    m = model_table(spark, data_dir)
-    both = (persistence(m).withColumn("model", F.lit("persistence"))
-            .unionByName(linear(m).withColumn("model", F.lit("linear"))))
-    return materialize(both, "forecasts")
-
+def forecast_errors(m: DataFrame) -> DataFrame:
+    """Mean squared error of the linear and the no-change forecast per probe, split and horizon, with the actual values' variance.
 
-def metrics(fc: DataFrame) -> DataFrame:
-    """RMSE and R-squared per probe, model, split and horizon; R-squared is NULL when the actuals
-    are constant, and its clipped form is at least 0."""
-    err = F.col("y") - F.col("yhat")
-    g = fc.groupBy("probe_id", "model", "split", "horizon").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("_mse"), F.sum(err * err).alias("_sse"),
-        F.var_pop("y").alias("_var"))
-    sst = F.col("_var") * F.col("n")
-    r2 = F.when(sst > 0, F.lit(1.0) - F.col("_sse") / sst)
-    return g.select("probe_id", "model", "split", F.col("horizon").cast("int"), "n", F.sqrt("_mse").alias("rmse"),
-                    r2.alias("r2"), F.greatest(r2, F.lit(0.0)).alias("r2_clipped"))
+    Errors are summed over the model rows as they are, without a row per forecast. Probes without a model have no linear rows.
+    """
+    rows, yhat = with_linear_models(m, _by_split(m), how="left")
+    sums, found = [F.count(F.lit(1)).alias("n")], []
+    for h, y in enumerate([q(t) for t in TARGETS], start=1):
+        sums += [F.var_pop(y).alias(f"_var{h}")]
+        for model, forecast in (("linear", yhat[h - 1]), ("persistence", F.col("conductivity"))):
+            sums.append(F.avg((y - forecast) * (y - forecast)).alias(f"_{model}{h}"))
+            found.append(F.struct(F.lit(model).alias("model"), F.lit(h).alias("horizon"), F.col(f"_{model}{h}").alias("mse"), F.col(f"_var{h}").alias("variance")))
+    return rows.groupBy("probe_id", "split").agg(*sums).select("probe_id", "split", "n", F.inline(F.array(*found))).where("mse IS NOT NULL")
 
 
 def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Linear against persistence: RMSE and R-squared per probe, split and horizon."""
-    return metrics(forecasts(spark, data_dir))
+    """Linear against persistence: RMSE and R-squared per probe, split and horizon.
+
+    R-squared is NULL when the actual values are constant, and its clipped form is at least 0.
+    """
+    r2 = F.when(F.col("variance") > 0, F.lit(1.0) - F.col("mse") / F.col("variance"))
+    return forecast_errors(model_table(spark, data_dir)).select(
+        "probe_id", "model", "split", "horizon", "n", F.sqrt("mse").alias("rmse"), r2.alias("r2"), F.when(r2.isNotNull(), F.greatest(r2, F.lit(0.0))).alias("r2_clipped"))
 
 
 def overall_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """One test RMSE per probe and model over all test rows and horizons."""
-    fc = forecasts(spark, data_dir).where(F.col("split") == "test")
-    err = F.col("y") - F.col("yhat")
-    return fc.groupBy("probe_id", "model").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    test = forecast_errors(model_table(spark, data_dir)).where(F.col("split") == "test")
+    return test.groupBy("probe_id", "model").agg(F.sum("n").alias("n"), F.sqrt(F.sum(F.col("mse") * F.col("n")) / F.sum("n")).alias("rmse"))
 
 
 def inverse_scaling(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,3 +64,17 @@ def test_vectors_are_scaled_by_the_range_of_train_rows(spark):
     rows = [(1, True, [0.0, 5.0]), (1, True, [4.0, 5.0]), (1, False, [6.0, 7.0]), (2, True, [1.0, 2.0])]
     found = scale_vectors(spark.createDataFrame(rows, "probe_id long, in_train boolean, v array<double>"), "v")
     assert sorted((r.probe_id, r.v) for r in found.collect()) == [(1, [0.0, 0.0]), (1, [1.0, 0.0]), (1, [1.5, 0.0]), (2, [0.0, 0.0])]
+
+
+def test_descent_says_whether_it_settled():
+    from brackish.plans.regression import multitask_cd
+
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=(300, 3)) @ np.array([[1, 0.9, 0], [0, 0.5, 0], [0, 0, 1]])
+    y = x @ draw.normal(size=(3, 2))
+    w, settled = multitask_cd(x.T @ x, x.T @ y, 300, 0.05, 1.0, iters=5000)
+    # At the optimum the gradient of each feature in use equals the penalty's.
+    gradient = (x.T @ (y - x @ w)) / 300
+    used = np.linalg.norm(w, axis=1) > 0
+    assert settled and np.allclose(gradient[used], 0.05 * w[used] / np.linalg.norm(w[used], axis=1)[:, None], atol=1e-6)
+    assert not multitask_cd(x.T @ x, x.T @ y, 300, 0.05, 1.0, iters=1)[1]
