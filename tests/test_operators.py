@@ -134,7 +134,7 @@ def test_multitask_descent_reaches_least_squares_and_zeroes_rows():
     xc, yc = x - x.mean(0), y - y.mean(0)
     sxx, sxy = xc.T @ xc, xc.T @ yc
     ols = np.linalg.solve(sxx, sxy)
-    assert np.allclose(multitask_cd(sxx, sxy, n, 1e-10, 1.0, iters=5000, tol=1e-12), ols, atol=1e-6)
+    assert np.allclose(multitask_cd(sxx, sxy, n, 1e-10, 1.0, iters=5000, tol=1e-12)[0], ols, atol=1e-6)
     w = multitask_cd(sxx, sxy, n, 0.05, 1.0, iters=5000, tol=1e-12)[0]
     # Rows of features that play no part are exactly zero across all horizons.
     assert np.all(w[[1, 2, 4]] == 0.0)
