@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,10 @@ SKETCH_BITS = 1024
 # Members of an index entry that are compared in one task; larger entries are compared block by block.
 BLOCK = 4096
 
+# Two sets mostly meet in many entries. Each carries this many of its smallest ones, which tell where a pair was found already.
+KNOWN_ENTRIES = 16
+NO_ENTRY = (1 << 63) - 1
+
 
 def set_maker(width: int) -> Callable[[pa.Scalar], np.ndarray]:
     """A function from a text to the sorted hashes of its distinct `width`-word shingles, A-Z in lower case."""
@@ -224,12 +229,15 @@ def sets_of(docs: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
 def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
     """Pairs (a, b) of members of one entry that lie in different parts and may be similar enough by their sketches.
 
-    `members` has entry, row, column (the blocks compared), block, node, size, sketch and part. With `spanning` only
-    enough pairs to connect all that may be linked are returned.
+    `members` has entry, row, column (the blocks compared), block, node, size, sketch, part and known: the node's smallest
+    entries. With `spanning` only enough pairs to connect all that may be linked are returned.
+
+    A pair that also meets in a smaller entry is left to that one. Its smallest common entry has no smaller one to leave it
+    to, so no pair is lost; and what a smaller entry connects needn't be connected again.
     """
-    def compare(row: int, column: int, block: np.ndarray, node: np.ndarray, size: np.ndarray, part: np.ndarray, sketch: np.ndarray) -> list[tuple[int, int]]:
+    def compare(entry: int, row: int, column: int, block: np.ndarray, node: np.ndarray, size: np.ndarray, part: np.ndarray, sketch: np.ndarray, known: np.ndarray) -> list[tuple[int, int]]:
         order = np.argsort(size, kind="stable")
-        node, size, part, block, sketch = node[order], size[order], part[order], block[order], sketch[order]
+        node, size, part, block, sketch, known = node[order], size[order], part[order], block[order], sketch[order], known[order]
         group, found = np.arange(len(node)), []
         for i in range(len(node) - 1):
             # Later members are no smaller, and similar sets are of similar size.
@@ -248,6 +256,9 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
                 _, first = np.unique(group[near], return_index=True)
                 near = near[first]
                 group[np.isin(group, group[near])] = group[i]
+            earlier = known[i][known[i] < entry]
+            if len(earlier) and len(near):
+                near = near[~(known[near][:, :, None] == earlier).any(axis=(1, 2))]
             found += [(int(min(node[i], node[j])), int(max(node[i], node[j]))) for j in near.tolist()]
         return found
 
@@ -263,11 +274,12 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
             bounds = [0, *cuts.tolist()] + [len(entry)] * (batch is None)
             whole = bounds[-1]
             sketch = np.frombuffer(b"".join(table.column("sketch").slice(0, whole).to_pylist()), np.uint64).reshape(whole, -1) if whole else None
-            pairs = {p for a, b in zip(bounds, bounds[1:]) for p in compare(row[a], column[a], *(x[a:b] for x in (block, node, size, part, sketch)))}
+            known = pc.list_flatten(table.column("known").slice(0, whole)).to_numpy().reshape(whole, KNOWN_ENTRIES)
+            pairs = {p for a, b in zip(bounds, bounds[1:]) for p in compare(entry[a], row[a], column[a], *(x[a:b] for x in (block, node, size, part, sketch, known)))}
             rest = table.slice(whole).combine_chunks().to_batches()[0] if whole < len(entry) else None
             yield _record({"a": ([p[0] for p in pairs], pa.int64()), "b": ([p[1] for p in pairs], pa.int64())})
 
-    dealt = members.select("entry", "row", "column", "block", "node", "size", "part", "sketch").repartition("entry", "row", "column")
+    dealt = members.select("entry", "row", "column", "block", "node", "size", "part", "sketch", "known").repartition("entry", "row", "column")
     return dealt.sortWithinPartitions("entry", "row", "column").mapInArrow(compare_all, "a long, b long").distinct()
 
 
@@ -317,10 +329,11 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 
     members = materialize(entries.select("entry", "members", "times").mapInArrow(unpack, "entry long, times long, row long, column long, block long, node long"), "entry-nodes")
     # A set that meets others less often than linked sets do is linked with none.
-    met = members.groupBy("node").agg(F.sum("times").alias("times")).join(nodes, "node")
+    known = F.slice(F.concat(F.array_sort(F.collect_set("entry")), F.array_repeat(F.lit(NO_ENTRY), KNOWN_ENTRIES)), 1, KNOWN_ENTRIES)
+    met = materialize(members.groupBy("node").agg(F.sum("times").alias("times"), known.alias("known")).join(nodes, "node"), "met-nodes")
     least = F.least(F.floor(F.floor(F.col("size") * percent / 100) / 50) + 2, F.ceil(F.col("size") * percent / 100) - 1)
     sets = sets_of(docs, met.where(F.col("times") >= least).select("doc_id", "node"), width)
-    sketched = materialize(members.drop("times").join(sets.select("node", "size", "sketch"), "node"), "entry-members")
+    sketched = materialize(members.drop("times").join(sets.select("node", "size", "sketch").join(met.select("node", "known"), "node"), "node"), "entry-members")
 
     # An entry of more than BLOCK members is compared by pairs of blocks. First as many links as may connect each entry's members, then whatever may connect what is still apart.
     first = materialize(verified(likely_links(sketched.withColumn("part", F.col("node")), percent, True), sets, percent), "first-links")
