@@ -3,10 +3,12 @@
 A surrogate is made from a keyed hash of what it stands for, so the same person, address or number gets the same one in
 every document. It keeps the format: digits stay digits, letters keep their case and script, names keep their title and
 gender. A table of all surrogates is checked, so that no two different originals share one and none is itself an original.
+Where a format has too few surrogates for all its originals, some get longer ones.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +53,12 @@ ENDINGS = {"latin": ("us", "ia"), "cyrillic": ("ов", "ова")}
 # A credential with fewer letters and digits than this has too few surrogates of its format, or none but itself.
 LEAST_REPLACED = 6
 
+# Surrogates of exactly the original's format that are tried before longer ones.
+SAME_FORMAT_ATTEMPTS = 3
+
+# The session setting with the secret that surrogates are made with.
+KEY_SETTING = "spark.brackish.surrogates.key"
+
 
 def kind_of(original: Column) -> Column:
     kind = F.lit(None).cast("string")
@@ -90,16 +98,24 @@ def _stem(name: Column, key: str, attempt: Column) -> Column:
 
 
 def surrogate(original: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The surrogate of an original that is no name; another `attempt` gives another one."""
+    """The surrogate of an original that is no name; another `attempt` gives another one.
+
+    From attempt SAME_FORMAT_ATTEMPTS on, each has more places than the one before, so there is room for any number of
+    originals. Addresses of machines are then of the longer kind, from the range kept for documentation.
+    """
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, F.lower(original), attempt.cast("string")), 512)
     numbers = [F.conv(F.substring(digest, 1 + 4 * i, 4), 16, 10).cast("int") for i in range(3)]
     start = F.regexp_extract(original, KEPT_START, 0)
     replaced = F.length(F.regexp_replace(F.substring(original, F.length(start) + 1, F.length(original)), r"[^\p{L}\d]", ""))
+    # The longer part comes from the digest's second half, which short originals leave unused.
+    extra = F.substring(F.translate(F.substring(digest, 65, 64), "abcdef", "258369"), F.lit(1), F.greatest(F.lit(0), 4 * (attempt - SAME_FORMAT_ATTEMPTS + 1)))
+    longer = attempt >= SAME_FORMAT_ATTEMPTS
     # Addresses of a private network and of a domain that is reserved for examples reach nobody.
-    return (F.when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(n % 256).cast("string") for n in numbers]))
-            .when(kind == "email", F.concat(_formatted(F.substring_index(original, "@", 1), digest), F.lit("@mail"), (numbers[0] % 1000).cast("string"), F.lit(".example.org")))
+    return (F.when((kind == "ip") & longer, F.concat(F.lit("2001:db8"), *[F.concat(F.lit(":"), F.substring(digest, 1 + 4 * i, 4)) for i in range(6)]))
+            .when(kind == "ip", F.concat_ws(".", F.lit("10"), *[(n % 256).cast("string") for n in numbers]))
+            .when(kind == "email", F.concat(_formatted(F.substring_index(original, "@", 1), digest), F.lit("@mail"), (numbers[0] % 1000).cast("string"), extra, F.lit(".example.org")))
             .when((kind == "secret") & (replaced < LEAST_REPLACED), F.concat(start, F.substring(digest, 1, 16)))
-            .otherwise(_formatted(original, digest)))
+            .otherwise(F.concat(_formatted(original, digest), extra)))
 
 
 def without_clashes(originals: DataFrame, taken: DataFrame, made: Callable[[Column], Column]) -> DataFrame:
@@ -173,6 +189,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return joined.select("doc_id", F.when(F.col("surrogate").isNull(), F.col("text")).otherwise(rebuilt).alias("text"), F.coalesce(F.size("surrogate"), F.lit(0)).alias("n_replaced"))
 
 
-def documents_with_surrogates(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with surrogates for personal data and credentials."""
-    return replace_personal_data(documents(spark, data_dir), key)
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with surrogates for personal data and credentials.
+
+    The secret is the session's setting KEY_SETTING. Without it each run draws its own, and surrogates differ between runs.
+    """
+    return replace_personal_data(documents(spark, data_dir), spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32))

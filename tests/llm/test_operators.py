@@ -205,6 +205,16 @@ def test_credentials_without_letters_get_surrogates(spark):
     assert found[0].startswith("password=") and found[1].startswith("token: ") and all(t.endswith(" x") for t in found.values())
 
 
+def test_formats_with_few_surrogates_have_enough_for_all(spark):
+    """Made-up addresses: 20,000 mailboxes of one letter, more than there are surrogates of just that format."""
+    mentions = spark.range(20_000).select(F.concat(F.lit("a@host"), "id", F.lit(".net")).alias("original"))
+    found = surrogates.surrogate_table(mentions, "key").agg(F.count("*").alias("n"), F.countDistinct(F.lower("surrogate")).alias("different")).first()
+    assert (found.n, found.different) == (20_000, 20_000)
+    odd = spark.createDataFrame([("10.1.2.3", "ip"), ("123-45-6789", "ssn"), ("pwd=123456", "secret"), ("a@b.net", "email")], "original string, kind string")
+    lengths = [[len(r[0]) for r in odd.select(surrogates.surrogate(F.col("original"), F.col("kind"), "key", F.lit(n))).collect()] for n in (2, 3, 4)]
+    assert all(a < b for a, b in zip(lengths[0], lengths[1])) and all(a < b for a, b in zip(lengths[1][1:], lengths[2][1:]))
+
+
 def test_surnames_have_one_surrogate_each_under_all_titles(spark):
     # Made-up people, so many that some surnames begin with the same surrogate.
     surnames = [(a + b).capitalize() for a in WORDS[:50] for b in WORDS[:50]]
