@@ -101,11 +101,12 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(self.weight[known].sum() + self.bias, -30, 30))))
 
 
-def train(labelled: DataFrame, docs: DataFrame, per_label: int = SAMPLE_TEXTS) -> ToxicityModel:
+def train(labelled: DataFrame, docs: DataFrame, per_label: int = SAMPLE_TEXTS, features: int = FEATURES) -> ToxicityModel:
     """Learns from labels (doc_id, toxic 0/1) of documents (doc_id, text).
 
     At most `per_label` documents with each label are used, drawn by a hash of the id. Their n-gram numbers are made
-    where the texts are; only these, at most 2**HASH_BITS a text, reach the driver.
+    where the texts are; only these, at most 2**HASH_BITS a text, reach the driver. The `features` n-grams that tell
+    toxic texts most surely get a weight, all others none.
     """
     labelled = labelled.where("doc_id IS NOT NULL AND toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     counts = {r.toxic: r["count"] for r in labelled.groupBy("toxic").count().collect()}
@@ -122,7 +123,7 @@ def train(labelled: DataFrame, docs: DataFrame, per_label: int = SAMPLE_TEXTS) -
     # The sample has at most 2 x per_label rows, so it is small enough to broadcast.
     rows = docs.join(F.broadcast(picked), "doc_id").select("toxic", "text").mapInArrow(numbers, "toxic int, numbers binary").collect()
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
-    return ToxicityModel(*fit([np.frombuffer(r.numbers, np.int32) for r in rows], np.array([r.toxic for r in rows]), prior))
+    return ToxicityModel(*fit([np.frombuffer(r.numbers, np.int32) for r in rows], np.array([r.toxic for r in rows]), prior, features=features))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
