@@ -41,6 +41,9 @@ SKETCH_BITS = 1024
 # Members of an index entry that are compared in one task; larger entries are compared block by block.
 BLOCK = 4096
 
+# How often parts of a group are joined by single links before all pairs that are still apart are compared.
+SPANNING_PASSES = 3
+
 # Two sets mostly meet in many entries. Each carries this many of its smallest ones, which tell where a pair was found already.
 KNOWN_ENTRIES = 16
 NO_ENTRY = (1 << 63) - 1
@@ -235,6 +238,9 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
     A pair that also meets in a smaller entry is left to that one. Its smallest common entry has no smaller one to leave it
     to, so no pair is lost; and what a smaller entry connects needn't be connected again.
     """
+    # Tokens in which two sets differ, on average, by the bits in which their sketches do: tokens that share a class cancel out.
+    expected = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * np.arange(SKETCH_BITS + 1) / SKETCH_BITS, 1 / SKETCH_BITS))
+
     def compare(entry: int, row: int, column: int, block: np.ndarray, node: np.ndarray, size: np.ndarray, part: np.ndarray, sketch: np.ndarray, known: np.ndarray) -> list[tuple[int, int]]:
         order = np.argsort(size, kind="stable")
         node, size, part, block, sketch, known = node[order], size[order], part[order], block[order], sketch[order], known[order]
@@ -250,9 +256,14 @@ def likely_links(members: DataFrame, percent: int, spanning: bool) -> DataFrame:
             if not len(at):
                 continue
             differ = np.bitwise_count(sketch[at] ^ sketch[i]).sum(axis=1, dtype=np.int64)
+            if spanning:
+                # A wrong link here leaves its sides apart after all, so the most probable difference counts instead of the least.
+                differ = expected[differ]
             # |A & B| / |A | B| >= p  is  |A ^ B| <= (1 - p) / (1 + p) * (|A| + |B|)
-            near = at[differ * (100 + percent) <= (100 - percent) * (size[at] + size[i])]
+            over = differ * (100 + percent) - (100 - percent) * (size[at] + size[i])
+            near = at[over <= 0]
             if spanning and len(near):
+                near = near[np.argsort(over[over <= 0], kind="stable")]
                 _, first = np.unique(group[near], return_index=True)
                 near = near[first]
                 group[np.isin(group, group[near])] = group[i]
@@ -335,12 +346,13 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     sets = sets_of(docs, met.where(F.col("times") >= least).select("doc_id", "node"), width)
     sketched = materialize(members.drop("times").join(sets.select("node", "size", "sketch").join(met.select("node", "known"), "node"), "node"), "entry-members")
 
-    # An entry of more than BLOCK members is compared by pairs of blocks. First as many links as may connect each entry's members, then whatever may connect what is still apart.
-    first = materialize(verified(likely_links(sketched.withColumn("part", F.col("node")), percent, True), sets, percent), "first-links")
-    parts = connected_components(first)
-    apart = sketched.join(parts, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
-    more = materialize(verified(likely_links(apart, percent, False), sets, percent), "more-links")
-    roots = connected_components(parts.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(more))
+    # An entry of more than BLOCK members is compared by pairs of blocks. First a few times as many links as may connect each
+    # entry's parts, as some prove wrong and leave large parts unconnected; then whatever may connect what is still apart.
+    roots = docs.sparkSession.createDataFrame([], "node long, root long")
+    for spanning in [True] * SPANNING_PASSES + [False]:
+        apart = sketched.join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
+        links = materialize(verified(likely_links(apart, percent, spanning), sets, percent), "links")
+        roots = connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).unionByName(links))
 
     named = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     smallest = named.groupBy("root").agg(F.min("doc_id").alias("component_id"))
