@@ -42,7 +42,7 @@ SKETCH_BITS = 1024
 BLOCK = 4096
 
 # How often parts of a group are joined by single links before all pairs that are still apart are compared.
-SPANNING_PASSES = 3
+SPANNING_PASSES = 2
 
 # Two sets mostly meet in many entries. Each carries this many of its smallest ones, which tell where a pair was found already.
 KNOWN_ENTRIES = 16
