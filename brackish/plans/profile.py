@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brackish.core import materialize
 from brackish.functions.parsing import month_label
 from brackish.functions.timefn import floor_time
 from brackish.operators.grid import grid_marks
@@ -101,15 +102,21 @@ def seasonal_profile(spark: SparkSession, data_dir: str, days: int = 28) -> Data
 
 # ---------------------------------------------------------------- hourly series
 
+def hourly_means(clean: DataFrame) -> DataFrame:
+    """Mean of valid conductivity per probe and left-closed hour that has rows."""
+    return clean.groupBy("probe_id", floor_time(F.col("ts"), 3600).alias("hour_start")).agg(
+        F.avg("conductivity").alias("conductivity_mean"), F.count("conductivity").alias("n_valid"))
+
+
 def hourly_series(clean: DataFrame) -> DataFrame:
     """Mean of valid conductivity per probe and left-closed hour, every hour from the first to the
     last present one, numbered per probe (`_pos`, `_chunk`)."""
-    binned = clean.groupBy("probe_id", floor_time(F.col("ts"), 3600).alias("hour_start")).agg(
-        F.avg("conductivity").alias("conductivity_mean"), F.count("conductivity").alias("n_valid"))
+    binned = hourly_means(clean)
     bounds = binned.groupBy("probe_id").agg(F.min("hour_start").alias("_lo"), F.max("hour_start").alias("_hi"))
     marks = grid_marks(bounds, KEYS, "_lo", "_hi", 3600, "hour_start")
     chunk = F.floor(F.col(POS) / F.lit(number_rows_chunk(clean))).cast("long")
-    return (marks.join(binned, ["probe_id", "hour_start"], "left")
+    # Marks grow out of one row per probe, so Spark takes them for a table small enough to send to every task.
+    return (marks.hint("merge").join(binned, ["probe_id", "hour_start"], "left")
             .withColumn("n_valid", F.coalesce(F.col("n_valid"), F.lit(0)).cast("bigint"))
             .withColumn(CHUNK, chunk))
 
@@ -125,9 +132,9 @@ def hourly_conductivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours with a mean, renumbered per probe: the series x_1..x_n of the serial statistics."""
-    h = hourly_series(_clean(spark, data_dir)).where(F.col("conductivity_mean").isNotNull())
-    return number_rows(h.drop(POS, CHUNK).withColumnRenamed("conductivity_mean", "x"), KEYS, "hour_start")
+    """Hours with a mean, numbered per probe: the series x_1..x_n of the serial statistics."""
+    h = materialize(hourly_means(_clean(spark, data_dir)).where(F.col("conductivity_mean").isNotNull()), "hourly-means")
+    return number_rows(h.withColumnRenamed("conductivity_mean", "x"), KEYS, "hour_start")
 
 
 def lag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
