@@ -194,4 +194,4 @@ def salt_warning_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many salty moments the forecasts announced, missed or falsely announced, with the month's ninth decile as limit."""
     clean = clean_series(probe_lines(spark, data_dir))
     limits = deciles_by_month(clean).select("probe_id", "month", F.col("p90").alias("high_from"))
-    return warning_counts(materialize(model_rows(segment_series(clean)), "model_rows"), limits)
+    return warning_counts(model_rows(segment_series(clean)), limits)
