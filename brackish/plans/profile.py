@@ -132,9 +132,11 @@ def hourly_conductivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hours with a mean, numbered per probe: the series x_1..x_n of the serial statistics."""
+    """Hours with a mean, numbered per probe: the series x_1..x_n of the serial statistics.
+
+    They are written with their numbers, as the statistics pass over them several times."""
     h = materialize(hourly_means(_clean(spark, data_dir)).where(F.col("conductivity_mean").isNotNull()), "hourly-means")
-    return number_rows(h.withColumnRenamed("conductivity_mean", "x"), KEYS, "hour_start")
+    return materialize(number_rows(h.withColumnRenamed("conductivity_mean", "x"), KEYS, "hour_start"), "hourly-series")
 
 
 def lag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

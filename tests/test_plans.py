@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from brackish.core import BLOCK_SECONDS_CONF, CHUNK_ROWS_CONF, materialize
-from brackish.operators.sequence import series_length
+from brackish.operators.sequence import number_rows, series_length
 from brackish.plans import drivers, modelling, probes, profile
 
 HOUR = dt.datetime(2024, 3, 1)
@@ -30,6 +30,12 @@ def test_hours_with_values_are_joined_by_shuffle(spark, clean, capsys):
     assert found.count() == clean.where("conductivity IS NOT NULL").select(F.date_trunc("hour", "ts")).distinct().count()
 
 
+def test_rows_are_numbered_without_sending_block_counts_to_every_task(spark, clean, capsys):
+    found = number_rows(clean, ["probe_id"], "ts", block_seconds=7200)
+    assert "Broadcast" not in joins_of(capsys, found)
+    assert [r["_pos"] for r in found.orderBy("ts").collect()] == list(range(200))
+
+
 def test_delayed_drivers_are_joined_by_shuffle(spark, clean, capsys):
     side = materialize(clean.select(F.lit("a").alias("code"), "ts", F.col("conductivity").alias("flow")), "test-side")
     found = drivers.delay_statistics(clean.withColumn("code", F.lit("a")), side, "code", ["flow"], days=1)
