@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from brackish.core import CHUNK_ROWS_CONF
 from brackish.functions.parsing import parse_date_time, parse_decimal, parse_timestamp
-from brackish.operators.features import diff_weights, feature_table, rolling_plan
+from brackish.operators.features import ROLLING_FUNCS, add_rolling, diff_weights, feature_table, roll_name, rolling_plan
 from brackish.operators.gram import centred_gram, ols_coefficients, vif_scores
 from brackish.operators.grid import interpolate_by_row
 from brackish.operators.sequence import number_rows
@@ -139,3 +139,21 @@ def test_multitask_descent_reaches_least_squares_and_zeroes_rows():
     # Rows of features that play no part are exactly zero across all horizons.
     assert np.all(w[[1, 2, 4]] == 0.0)
     assert np.all(np.linalg.norm(w[[0, 3]], axis=1) > 0)
+
+
+def test_rolling_grid_of_nested_sizes(spark, capsys):
+    rng = np.random.default_rng(3)
+    values = [None if i in (20, 61) else 7.1 if 70 <= i < 110 else float(v) for i, v in enumerate(rng.normal(50, 9, 150).round(2))]
+    rows = [("a", dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * i), v) for i, v in enumerate(values)]
+    plan = rolling_plan(["v"], ROLLING_FUNCS, [0, 5], [3, 6, 18, 7])
+    numbered = number_rows(spark.createDataFrame(rows, "k string, ts timestamp_ntz, v double"), ["k"], "ts", chunk_rows=1 << 16)
+    capsys.readouterr()
+    add_rolling(numbered, ["k"], [p for p in plan if p[1] != "median"]).explain()
+    shown = capsys.readouterr().out
+    assert "RowFrame, -6," in shown and "RowFrame, -17," not in shown  # frames of 18 rows come from those of 6
+    got, s = add_rolling(numbered, ["k"], plan).toPandas().sort_values("ts").reset_index(drop=True), pd.Series(values, dtype=float)
+    for _, f, shift, n in plan:
+        r = s.rolling(n)
+        want = (r.max() - r.min() if f == "range" else getattr(r, f)()).shift(shift)
+        np.testing.assert_allclose(got[roll_name("v", shift, n, f)].astype(float), want, rtol=1e-9, atol=1e-6)
+    assert (got[roll_name("v", 0, 18, "std")][90:110] == 0).all()
