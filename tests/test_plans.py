@@ -51,6 +51,17 @@ def test_small_tables_come_to_the_rows(spark, clean, capsys):
     assert {(r["column"], r["lo"], r["hi"], r["scale"] == 1.0) for r in scaled.collect()} == {("a", 0.0, 6.0, False), ("b", 1.0, 1.0, True)}
 
 
+def test_only_one_block_of_a_probe_is_sorted_for_its_split(spark, clean, capsys):
+    two = materialize(clean.unionByName(clean.where("ts < TIMESTAMP_NTZ'2024-03-01 03:00:00'").withColumn("probe_id", F.lit(2).cast("long"))), "test-two")
+    spark.conf.set(BLOCK_SECONDS_CONF, "3000")
+    try:
+        found = modelling.cut_times(two, 0.8)
+        assert "_at" in joins_of(capsys, found).split("Sort [")[1]  # rows have met the chosen blocks before they are sorted
+        assert {tuple(r) for r in found.collect()} == {(1, HOUR + dt.timedelta(minutes=1600)), (2, HOUR + dt.timedelta(minutes=140))}
+    finally:
+        spark.conf.unset(BLOCK_SECONDS_CONF)
+
+
 def export_line(probe, i, at, value):
     return (i, f"file-{probe}", i, probe, "S", at.strftime("%Y-%m-%d"), at.strftime("%H:%M"), "10,5", value)
 
