@@ -23,7 +23,12 @@ def _norm(df: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     for c in out.columns:
         if pd.api.types.is_datetime64_any_dtype(out[c]):
             out[c] = pd.to_datetime(out[c]).astype("datetime64[us]")
-    return out.sort_values(keys).reset_index(drop=True)
+    return out.sort_values(keys, key=lambda c: c.map(_sortable) if c.dtype == object else c).reset_index(drop=True)
+
+
+def _sortable(v):
+    """Arrays have no order of their own in pandas, so they are sorted as text."""
+    return str(list(v)) if isinstance(v, (list, tuple, np.ndarray)) else v
 
 
 def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, keys: list[str], rtol: float = 1e-6,
@@ -41,12 +46,11 @@ def assert_frames_match(got: pd.DataFrame, want: pd.DataFrame, keys: list[str],
             assert len(bad) == 0, f"{c}: {len(bad)} differ, e.g. got {gv[bad[:3]]} want {wv[bad[:3]]} at {got.loc[bad[:3], keys].to_dict('records')}"
         else:
             gs, ws = g.astype(object).where(g.notna(), None), w.astype(object).where(w.notna(), None)
-            bad = [i for i, (a, b) in enumerate(zip(gs, ws)) if not (a == b or (a is None and b is None) or _arr_eq(a, b))]
+            bad = [i for i, (a, b) in enumerate(zip(gs, ws)) if not _same(a, b)]
             assert not bad, f"{c}: {len(bad)} differ, e.g. got {gs[bad[0]]!r} want {ws[bad[0]]!r} at {got.loc[bad[0], keys].to_dict()}"
 
 
-def _arr_eq(a, b) -> bool:
-    try:
+def _same(a, b) -> bool:
+    if isinstance(a, (list, tuple, np.ndarray)) and isinstance(b, (list, tuple, np.ndarray)):
         return list(a) == list(b)
-    except TypeError:
-        return False
+    return a is None and b is None or bool(np.all(a == b))
