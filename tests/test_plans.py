@@ -48,6 +48,7 @@ def test_small_tables_come_to_the_rows(spark, clean, capsys):
     m = materialize(clean.where("conductivity IS NOT NULL").select("probe_id", "ts", F.lit(True).alias("in_train"), F.col("conductivity").alias("a"), F.lit(1.0).alias("b")), "test-rows")
     scaled = modelling.with_train_statistics(m, ["a", "b"])
     assert "Exchange hashpartitioning" not in joins_of(capsys, scaled)
+    assert "[a]" not in joins_of(capsys, scaled)  # each column has its own field; a map would be searched for every value
     assert {(r["column"], r["lo"], r["hi"], r["scale"] == 1.0) for r in scaled.collect()} == {("a", 0.0, 6.0, False), ("b", 1.0, 1.0, True)}
 
 
