@@ -63,6 +63,17 @@ def test_only_one_block_of_a_probe_is_sorted_for_its_split(spark, clean, capsys)
         spark.conf.unset(BLOCK_SECONDS_CONF)
 
 
+def test_rows_stay_where_they_are_for_their_split(spark, clean, capsys):
+    # Every fifth time occurs three times, also that of the cut row.
+    times = [i for i in range(50) for _ in range(3 if i % 5 == 0 else 1)]
+    rows = materialize(spark.createDataFrame([(1, HOUR + dt.timedelta(hours=i)) for i in times] + [(2, HOUR)], "probe_id long, ts timestamp_ntz"), "test-repeats")
+    for ratio in (0.5, 0.7, 0.72, 0.8):
+        cut = int(len(times) * ratio)
+        found = modelling.split_by_ratio_flags(rows, ratio).groupBy("probe_id").agg(F.count("*"), F.count_if("in_train"), F.count_if("in_test")).collect()
+        assert {tuple(r) for r in found} == {(1, len(times), cut + 1, len(times) - cut), (2, 1, 1, 1)}
+    assert "Exchange hashpartitioning" not in joins_of(capsys, modelling.split_by_ratio_flags(clean))
+
+
 def export_line(probe, i, at, value):
     return (i, f"file-{probe}", i, probe, "S", at.strftime("%Y-%m-%d"), at.strftime("%H:%M"), "10,5", value)
 
