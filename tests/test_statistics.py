@@ -66,6 +66,15 @@ def test_vectors_are_scaled_by_the_range_of_train_rows(spark):
     assert sorted((r.probe_id, r.v) for r in found.collect()) == [(1, [0.0, 0.0]), (1, [1.0, 0.0]), (1, [1.5, 0.0]), (2, [0.0, 0.0])]
 
 
+def test_ranges_of_vectors_need_no_row_per_value(spark, capsys):
+    rows = spark.range(300).selectExpr("id % 3 probe_id", "true in_train", "transform(sequence(0, 9), i -> double(id * (i - 4))) v")
+    capsys.readouterr()
+    scale_vectors(rows, "v").explain()
+    assert "posexplode" not in capsys.readouterr().out
+    found = {(r.probe_id, min(r.v), max(r.v)) for r in scale_vectors(rows, "v").collect()}
+    assert {p for p, _, _ in found} == {0, 1, 2} and min(f[1] for f in found) == 0 and max(f[2] for f in found) == 1
+
+
 def test_descent_says_whether_it_settled():
     from brackish.plans.regression import multitask_cd
 
