@@ -2,7 +2,7 @@
 
 Spark does the passes over the rows: lags and leads in one chunked window pass, then grouped sums
 (means, centred cross-products, lagged products, running sums). Only the small per-probe summaries
-(a few dozen numbers) reach Python in `applyInPandas`, where the regression algebra, the lag-order
+(at most a few thousand numbers) reach Python, where the regression algebra, the lag-order
 search and the forecast recursion run. ARIMA coefficients come from the Hannan-Rissanen two-stage
 regressions (a long autoregression for the innovations, then least squares on lagged values and
 innovations), which are exact regressions rather than a likelihood search.
@@ -11,7 +11,7 @@ innovations), which are exact regressions rather than a likelihood search.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 from brackish.core import materialize
 from brackish.functions.distributions import (KPSS_LEVEL_CRITICAL, chi2_sf, df_critical, df_pvalue,
                                               kpss_pvalue)
-from brackish.operators.gram import _cp, _m, centred_gram, ols_coefficients
+from brackish.operators.gram import _cp, _m, by_row, centred_gram, ols_coefficients
+from brackish.operators.moments import read_moments, vector_moments
 from brackish.operators.sequence import CHUNK, POS, running_sum, windowed
 from brackish.plans.profile import valid_hourly
 
@@ -116,7 +117,7 @@ def kpss(series: DataFrame, keys: Sequence[str]) -> DataFrame:
                                                 None if stat is None else stat < crit])
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return c.groupBy(*keys).applyInPandas(run, schema)
+    return by_row(c, run, schema)
 
 
 # ---------------------------------------------------------------- ADF
@@ -149,8 +150,8 @@ def _adf_fits(ranked: DataFrame, keys: list[str], big: int, search: bool) -> Dat
 
     d = windowed(ranked, keys, build, before=big + 1).where((F.col("_r") >= F.col("_lags") + 1) & F.col("dy").isNotNull())
     xcols = ["ylag"] + [f"dyl{i}" for i in range(1, big + 1)]
-    gram = centred_gram(d.select(*keys, "_lags", *xcols, "dy").fillna(0.0, subset=xcols), [*keys, "_lags"],
-                        xcols, ["dy"])
+    filled = d.select(*keys, "_lags", *xcols, "dy").fillna(0.0, subset=xcols)
+    gram = vector_moments(filled.select(*keys, "_lags", F.array(*xcols, "dy").alias("_values")), [*keys, "_lags"], "_values")
     schema = T.StructType([gram.schema[k] for k in keys] + [
         T.StructField("n_obs", T.LongType()), T.StructField("used_lag", T.IntegerType()),
         T.StructField("statistic", T.DoubleType()), T.StructField("p_value", T.DoubleType()),
@@ -158,39 +159,38 @@ def _adf_fits(ranked: DataFrame, keys: list[str], big: int, search: bool) -> Dat
         T.StructField("crit_10pct", T.DoubleType()), T.StructField("aic", T.DoubleType()),
         T.StructField("stationary", T.BooleanType())])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        for _, r in pdf.iterrows():
-            n, ml = int(r["n"]), max(int(r["_lags"]), 0)
-            best = None
-            for p in range(0 if search else ml, ml + 1):
-                cols = xcols[:p + 1]
-                sxx = np.array([[r[_cp(a, b)] if _cp(a, b) in r else r[_cp(b, a)] for b in cols] for a in cols])
-                sxy = np.array([r[_cp(a, "dy")] for a in cols])
-                syy = r[_cp("dy", "dy")]
-                try:
-                    inv = np.linalg.inv(sxx)
-                except np.linalg.LinAlgError:
-                    continue
-                b = inv @ sxy
-                ssr = float(syy - b @ sxy)
-                k = p + 2
-                if ssr <= 0 or n <= k:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            rows = []
+            for r in pdf.to_dict("records"):
+                moments, ml = read_moments(r), max(int(r["_lags"]), 0)
+                n, cross = moments.n, moments.cross
+                best = None
+                for p in range(0 if search else ml, ml + 1):
+                    sxy, syy = cross[:p + 1, -1], cross[-1, -1]
+                    try:
+                        inv = np.linalg.inv(cross[:p + 1, :p + 1])
+                    except np.linalg.LinAlgError:
+                        continue
+                    b = inv @ sxy
+                    ssr = float(syy - b @ sxy)
+                    k = p + 2
+                    if ssr <= 0 or n <= k:
+                        continue
+                    aic = n * (math.log(2 * math.pi) + math.log(ssr / n) + 1) + 2 * k
+                    if best is None or aic < best[0]:
+                        se = math.sqrt(ssr / (n - k) * inv[0, 0])
+                        best = (aic, p, float(b[0] / se))
+                if best is None:
+                    rows.append([r[k] for k in keys] + [n, None, None, None, None, None, None, None, None])
                     continue
-                aic = n * (math.log(2 * math.pi) + math.log(ssr / n) + 1) + 2 * k
-                if best is None or aic < best[0]:
-                    se = math.sqrt(ssr / (n - k) * inv[0, 0])
-                    best = (aic, p, float(b[0] / se))
-            if best is None:
-                rows.append([r[k] for k in keys] + [n, None, None, None, None, None, None, None, None])
-                continue
-            aic, p, tau = best
-            pv = df_pvalue(tau)
-            rows.append([r[k] for k in keys] + [n, p, tau, pv, df_critical(n, "1%"), df_critical(n, "5%"),
-                                                df_critical(n, "10%"), aic, pv < 0.05])
-        return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
+                aic, p, tau = best
+                pv = df_pvalue(tau)
+                rows.append([r[k] for k in keys] + [n, p, tau, pv, df_critical(n, "1%"), df_critical(n, "5%"),
+                                                    df_critical(n, "10%"), aic, pv < 0.05])
+            yield pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return gram.groupBy(*keys).applyInPandas(run, schema)
+    return gram.mapInPandas(run, schema)
 
 
 # ---------------------------------------------------------------- Phillips-Perron
@@ -235,7 +235,7 @@ def pp(series: DataFrame, keys: Sequence[str]) -> DataFrame:
             rows.append([r[k] for k in keys] + [n, lags, z, pv, df_critical(n, "5%"), pv < 0.05])
         return pd.DataFrame(rows, columns=[f.name for f in schema.fields])
 
-    return c.groupBy(*keys).applyInPandas(run, schema)
+    return by_row(c, run, schema)
 
 
 def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:

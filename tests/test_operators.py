@@ -157,3 +157,19 @@ def test_rolling_grid_of_nested_sizes(spark, capsys):
         want = (r.max() - r.min() if f == "range" else getattr(r, f)()).shift(shift)
         np.testing.assert_allclose(got[roll_name("v", shift, n, f)].astype(float), want, rtol=1e-9, atol=1e-6)
     assert (got[roll_name("v", 0, 18, "std")][90:110] == 0).all()
+
+
+def test_gram_sums_equal_those_of_numpy_and_are_solved_many_keys_at_once(spark, capsys):
+    rng = np.random.default_rng(3)
+    pdf = pd.DataFrame(rng.normal(size=(300, 3)) + 1e6, columns=["a", "b", "y"])
+    pdf.insert(0, "key", np.arange(300) % 7)
+    gram = centred_gram(spark.createDataFrame(pdf).repartition(5), ["key"], ["a", "b"], ["y"])
+    for r in gram.toPandas().to_dict("records"):
+        own = pdf[pdf["key"] == r["key"]]
+        cross = np.cov(own[["a", "b", "y"]].T, ddof=0) * len(own)
+        assert r["n"] == len(own) and r["mean__a"] == pytest.approx(own["a"].mean())
+        assert [r["cp__a__a"], r["cp__a__b"], r["cp__a__y"], r["cp__y__y"]] == pytest.approx([cross[0, 0], cross[0, 1], cross[0, 2], cross[2, 2]], rel=1e-6)
+    coef = ols_coefficients(gram, ["key"], ["a", "b"], ["y"])
+    assert coef.count() == 7
+    coef.explain()
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
