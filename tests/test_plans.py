@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from brackish.core import BLOCK_SECONDS_CONF, CHUNK_ROWS_CONF, materialize
+from brackish.core import BLOCK_SECONDS_CONF, CHUNK_ROWS_CONF, materialize, replace_versioned
 from brackish.operators.sequence import number_rows, series_length
 from brackish.plans import drivers, modelling, probes, profile
 
@@ -100,3 +100,9 @@ def test_segments_do_not_depend_on_blocks_and_chunks(spark):
                 spark.conf.unset(key)
     assert found[0] == found[1]
     assert {r[:2] for r in found[0]} >= {(1, 0), (3, 0), (3, 1)}
+
+
+def test_versions_of_a_table_are_stored_with_strong_compression(spark, tmp_path):
+    stored = replace_versioned(spark.range(5), str(tmp_path / "numbers"))
+    assert stored.count() == 5
+    assert all(name.endswith(".zstd.parquet") for name in stored.inputFiles())
